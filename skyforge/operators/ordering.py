@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyforge.sources.workspace import ensure_checkpoint_dir
+
 # Default number of ranges each group is cut into.
 DEFAULT_RANGES = 64
 
@@ -61,6 +63,7 @@ def global_row_number(df: DataFrame, order: list, output: str = "row_no") -> Dat
     row counts (one row per partition) become offsets, and each row's number is
     its offset plus its position inside its partition.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     sorted_df = df.orderBy(*order).checkpoint(eager=True)
     with_pos = sorted_df.select("*", F.spark_partition_id().alias("__p"),
                                 F.monotonically_increasing_id().alias("__m"))

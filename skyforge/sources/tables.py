@@ -35,6 +35,14 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     return reader.parquet(path[:-1] + "[" + path[-1] + "]")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system its URI names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def read_delimited(spark: SparkSession, path: str, sep: str = ";", schema: T.StructType | None = None) -> DataFrame:
     """Read delimited text with a header line.
 
