@@ -215,7 +215,9 @@ def reobservation_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.filter(F.col("n_observations") >= 2).withColumn("r_range", F.col("r_max") - F.col("r_min"))
 
 
-LATEST_OBSERVATION_ORDER = [F.col("obs_time").isNotNull(), F.col("obs_time"), F.col("loaded_at")]
+def latest_observation_order() -> list:
+    """Latest first: a known obs_time beats NULL, then greater obs_time, then greater loaded_at."""
+    return [F.col("obs_time").isNotNull(), F.col("obs_time"), F.col("loaded_at")]
 
 
 def latest_observations(raw: DataFrame, current: DataFrame | None = None) -> DataFrame:
@@ -224,7 +226,7 @@ def latest_observations(raw: DataFrame, current: DataFrame | None = None) -> Dat
     Latest means greatest ``obs_time`` (NULL loses), then greatest ``loaded_at``;
     ``n_rows`` counts every row ever merged for the object.
     """
-    return state.merge_latest(current, raw, "obj_id", LATEST_OBSERVATION_ORDER, "n_rows")
+    return state.merge_latest(current, raw, "obj_id", latest_observation_order(), "n_rows")
 
 
 def catalog_latest_observation(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -91,14 +91,16 @@ def sweep_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
 # Current-state tables
 
 
-TRAINING_ORDER = [F.col("logged_at"), F.col("sweep_id")]
+def newest_first() -> list:
+    """Ordering of log rows: greater logged_at wins, then greater sweep_id."""
+    return [F.col("logged_at"), F.col("sweep_id")]
 
 
 def merge_latest_runs(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     """Merge training-log rows into a one-row-per-tag table; the newest logged row wins
     (ties: greater sweep_id)."""
     both = updates if current is None else current.select(*updates.columns).unionByName(updates)
-    return state.latest_per_key(both, "model_tag", TRAINING_ORDER)
+    return state.latest_per_key(both, "model_tag", newest_first())
 
 
 def latest_run_per_tag(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,7 +116,7 @@ def merge_latest_evaluations(current: DataFrame | None, updates: DataFrame) -> D
     """Merge evaluation-log rows into a one-row-per-tag table; the newest logged row wins."""
     tagged = updates.withColumn("model_tag", model_tag_from_path(F.col("model_path")))
     both = tagged if current is None else current.select(*tagged.columns).unionByName(tagged)
-    return state.latest_per_key(both, "model_tag", TRAINING_ORDER)
+    return state.latest_per_key(both, "model_tag", newest_first())
 
 
 def evaluation_log_latest_per_tag(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -136,28 +136,28 @@ def start_clean_label(rows_stream: DataFrame, table_path: str, checkpoint: str,
     return run_available(writer, checkpoint, once)
 
 
-LOAD_DATE = "load_date"
+# Partition column of the ingested table: the UTC month of loaded_at.
+LOAD_MONTH = "load_month"
 
 
 def append_new_rows(batch: DataFrame, table_path: str) -> None:
     """Append the rows of ``batch`` not already in the table, each distinct row once.
 
     Rows equal in every column (NULL = NULL, NaN = NaN) are written once.  The
-    table is partitioned by the UTC date of ``loaded_at``; identical rows share
-    that date, so only the batch's dates are read back for the comparison.
+    table is partitioned by the UTC month of ``loaded_at``; identical rows share
+    that month, so only the batch's months are read back for the comparison.
     Replaying a batch after a failure writes nothing twice.
     """
     spark = batch.sparkSession
     cols = batch.columns
-    fresh = batch.dropDuplicates().withColumn(LOAD_DATE, utc_day(F.col("loaded_at"),
-                                                                 batch.schema["loaded_at"].dataType))
+    month = F.date_format(utc_day(F.col("loaded_at"), batch.schema["loaded_at"].dataType), "yyyy-MM")
+    fresh = batch.dropDuplicates().withColumn(LOAD_MONTH, month)
     if path_exists(spark, table_path):
-        existing = spark.read.parquet(table_path)
-        dates = [r[0] for r in fresh.select(LOAD_DATE).distinct().collect()]
-        existing = existing.filter(F.col(LOAD_DATE).isin(dates)) if dates else existing.limit(0)
-        cond = [fresh[c].eqNullSafe(existing[c]) for c in cols] + [fresh[LOAD_DATE].eqNullSafe(existing[LOAD_DATE])]
+        months = [r[0] for r in fresh.select(LOAD_MONTH).distinct().collect()]
+        existing = spark.read.parquet(table_path).filter(F.col(LOAD_MONTH).cast("string").isin(months))
+        cond = [fresh[c].eqNullSafe(existing[c]) for c in cols]
         fresh = fresh.join(existing, cond, "left_anti")
-    fresh.write.mode("append").partitionBy(LOAD_DATE).parquet(table_path)
+    fresh.write.mode("append").partitionBy(LOAD_MONTH).parquet(table_path)
 
 
 def start_incremental_ingest(rows_stream: DataFrame, table_path: str, checkpoint: str, once: bool = True):
@@ -167,7 +167,7 @@ def start_incremental_ingest(rows_stream: DataFrame, table_path: str, checkpoint
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).drop(LOAD_DATE)
+    return spark.read.parquet(table_path).drop(LOAD_MONTH)
 
 
 def missing_from_rows(rows: DataFrame) -> DataFrame:
