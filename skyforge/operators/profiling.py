@@ -7,6 +7,8 @@ the long (one row per column or pair) shape is produced after that merge.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,36 +72,46 @@ def _nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair of ``cols`` as a long table.
+CORRELATION_SCHEMA = "feature_a string, feature_b string, position_a int, position_b int, corr double"
+
 
-    Rows (feature_a, feature_b, position_a, position_b, corr), d*d of them.  One
-    aggregate computes the sample standard deviations and the d*(d-1)/2 sample
-    covariances with Spark's numerically stable streaming moments.  A constant
-    column has an undefined correlation, reported as NULL; a defined diagonal is
-    exactly 1.0.
+def correlation_values(df: DataFrame, cols: list[str]) -> list[tuple]:
+    """Pearson correlations of every ordered pair of ``cols`` as (a, b, pos_a, pos_b, corr) tuples.
+
+    Two passes, each one global aggregate with partial aggregation in every
+    task: the first finds each column's mean and whether it varies (min < max),
+    the second sums the products of the mean-centred values for the d*(d+1)/2
+    pairs - the numerically stable two-pass method.  Only O(d^2) numbers reach
+    the driver.  A constant column has an undefined correlation (None); a
+    defined diagonal is exactly 1.0; NaN (from infinite values) becomes None.
     """
     d = len(cols)
-    aggs = [F.stddev_samp(col(c).cast("double")).alias(f"sd{i}") for i, c in enumerate(cols)]
-    for i in range(d):
-        for j in range(i + 1, d):
-            aggs.append(F.covar_samp(col(cols[i]).cast("double"), col(cols[j]).cast("double")).alias(f"cv{i}_{j}"))
-    one = df.agg(*aggs)
-    entries = []
+    x = {c: col(c).cast("double") for c in cols}
+    first = df.agg(*[F.avg(x[c]).alias(f"m{i}") for i, c in enumerate(cols)],
+                   *[(F.min(x[c]) < F.max(x[c])).alias(f"v{i}") for i, c in enumerate(cols)]).first()
+    centred = {c: x[c] - F.lit(first[f"m{i}"]) for i, c in enumerate(cols)}
+    sums = df.agg(*[F.sum(centred[cols[i]] * centred[cols[j]]).alias(f"s{i}_{j}")
+                    for i in range(d) for j in range(i, d)]).first()
+    out = []
     for i in range(d):
         for j in range(d):
-            sd_i, sd_j = F.col(f"sd{i}"), F.col(f"sd{j}")
-            defined = (sd_i > 0) & (sd_j > 0)
-            if i == j:
-                value = F.when(defined, F.lit(1.0))
-            else:
-                cov = F.col(f"cv{min(i, j)}_{max(i, j)}")
-                value = F.when(defined, _nan_to_null(F.try_divide(cov, sd_i * sd_j)))
-            entries.append(F.struct(
-                F.lit(cols[i]).alias("feature_a"), F.lit(cols[j]).alias("feature_b"),
-                F.lit(i + 1).cast("int").alias("position_a"), F.lit(j + 1).cast("int").alias("position_b"),
-                value.cast("double").alias("corr")))
-    return one.select(F.inline(F.array(*entries)))
+            lo, hi = min(i, j), max(i, j)
+            value = None
+            if first[f"v{i}"] and first[f"v{j}"]:
+                if i == j:
+                    value = 1.0
+                else:
+                    denom = (sums[f"s{lo}_{lo}"] or 0.0) * (sums[f"s{hi}_{hi}"] or 0.0)
+                    ratio = sums[f"s{lo}_{hi}"] / math.sqrt(denom) if denom > 0 else float("nan")
+                    value = None if math.isnan(ratio) else ratio
+            out.append((cols[i], cols[j], i + 1, j + 1, value))
+    return out
+
+
+def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Pearson correlation of every ordered pair of ``cols`` as a long table (see
+    :func:`correlation_values`): rows (feature_a, feature_b, position_a, position_b, corr)."""
+    return df.sparkSession.createDataFrame(correlation_values(df, cols), CORRELATION_SCHEMA)
 
 
 def prune_decisions(corr_long: DataFrame, threshold: float = 0.9) -> DataFrame:
