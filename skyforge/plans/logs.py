@@ -132,7 +132,8 @@ def evaluation_log_latest_per_tag(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def _metric_text(c) -> F.Column:
-    return F.coalesce(F.format_string("%.4f", F.round(c, 4)), F.lit(""))
+    """Four decimals, rounded half up; an empty field for NULL (format_string would print 'null')."""
+    return F.when(c.isNotNull(), F.format_string("%.4f", F.round(c, 4))).otherwise(F.lit(""))
 
 
 def training_log_lines(log: DataFrame) -> DataFrame:
