@@ -75,8 +75,10 @@ def clean_catalog(raw: DataFrame, extra=()) -> DataFrame:
     without being checked.  Repeated rows are kept.
     """
     proj = modelling_projection(raw, extra)
-    return proj.filter(complete_rows(proj, catalog.MODEL_COLUMNS) &
-                       no_sentinel(proj, catalog.SENTINEL, catalog.SENTINEL_COLUMNS))
+    # NULLs are already excluded by the completeness test, so a plain inequality
+    # states the sentinel rule and can be pushed down to the Parquet scan
+    sentinel_free = _all([col(c) != F.lit(catalog.SENTINEL) for c in catalog.SENTINEL_COLUMNS])
+    return proj.filter(complete_rows(proj, catalog.MODEL_COLUMNS) & sentinel_free)
 
 
 def labelled_catalog(raw: DataFrame, extra=()) -> DataFrame:

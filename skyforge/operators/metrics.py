@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyforge.operators.ordering import running_sums
+from skyforge.operators.ordering import materialize, running_sums
 
 
 def _group(by) -> list[str]:
@@ -34,9 +34,12 @@ def score_counts(df: DataFrame, by=(), score: str = "score", label: str = "label
     size is the number of distinct scores, not the number of rows.
     """
     by = _group(by)
-    return (df.filter(F.col(score).isNotNull())
-              .groupBy(*by, F.col(score).alias("score"))
-              .agg(F.count_if(F.col(label) == 1.0).alias("pos"), F.count_if(F.col(label) == 0.0).alias("neg")))
+    counts = (df.filter(F.col(score).isNotNull())
+                .groupBy(*by, F.col(score).alias("score"))
+                .agg(F.count_if(F.col(label) == 1.0).alias("pos"), F.count_if(F.col(label) == 0.0).alias("neg")))
+    # the ranking metrics read this table several times; write it once instead
+    # of re-aggregating the scored rows for every use
+    return materialize(counts)
 
 
 def _with_totals(counts: DataFrame, by: list[str]) -> DataFrame:

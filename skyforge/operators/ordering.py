@@ -17,6 +17,17 @@ from skyforge.sources.workspace import ensure_checkpoint_dir
 DEFAULT_RANGES = 64
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used where a plan would otherwise recompute the same intermediate table from
+    the raw input several times; it also cuts the lineage, so a lost executor
+    re-reads the checkpoint instead of re-running the upstream stages.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def running_sums(df: DataFrame, by: list[str], order: str, values: list[str], descending: bool = False,
                  ranges: int = DEFAULT_RANGES, relative_error: float = 1e-3) -> DataFrame:
     """Inclusive running totals of ``values`` along ``order`` within each ``by`` group.
