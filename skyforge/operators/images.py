@@ -20,6 +20,7 @@ import skyforge
 from skyforge.functions import faces, png
 from skyforge.functions.columns import one_line_base64, strip_unicode, utf8_text
 from skyforge.operators.joins import skew_aware_join
+from skyforge.operators.ordering import materialize
 
 # The per-image helpers travel to the Python workers inside the task closures, so
 # executors need no separate installation of this package.
@@ -41,6 +42,15 @@ def dedup_requests(requests: DataFrame, key: str = "request_id", count_col: str
     return requests.groupBy(key).agg(*aggs)
 
 
+def located_requests(requests: DataFrame) -> DataFrame:
+    """Distinct requests with location and outcome, written once to the shared checkpoint folder.
+
+    Several later steps read them (the heavy-path count, the salted join, the
+    referenced-file filter), so they are de-duplicated and parsed only once.
+    """
+    return materialize(request_locations(dedup_requests(requests)))
+
+
 def request_locations(requests: DataFrame, body: str = "body") -> DataFrame:
     """Add ``location`` and ``outcome`` to request rows.
 
@@ -69,7 +79,7 @@ def load_images(requests: DataFrame, files: DataFrame) -> DataFrame:
     skew-aware: a path named by a large share of requests is salted so its
     requests spread over many tasks.
     """
-    located = request_locations(dedup_requests(requests))
+    located = located_requests(requests)
     candidate = located.withColumn("__key", F.when(F.col("outcome") == "candidate", F.col("location")))
     right = files.select(F.col("path").alias("__path"), "content", "length")
     joined = skew_aware_join(candidate, right, "__key", "__path", "left", salt_source="request_id")
@@ -224,7 +234,7 @@ def annotate_requests(requests: DataFrame, files: DataFrame, scale_factor: float
     joined back to all requests naming it.  No request is lost: non-file
     requests keep their row with a 400 or 500 status.
     """
-    located = request_locations(dedup_requests(requests))
+    located = located_requests(requests)
     per_file = annotate(referenced_files(files, located), scale_factor, min_neighbors, detector)
     results = per_file.select("path", "n_faces", F.col("body").alias("__image"), "error")
     answered = request_statuses(located.drop("body"), results)

@@ -77,9 +77,8 @@ def request_status_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     The status needs only whether each referenced file decodes, so this job
     decodes files (once per referenced path) without running the detector.
     """
-    reqs = images.dedup_requests(_requests(spark, base_dir))
-    located = images.request_locations(reqs)
+    located = images.located_requests(_requests(spark, base_dir))
     decoded = images.decode_images(images.referenced_files(_files(spark, base_dir), located))
     statuses = images.request_statuses(located, decoded.select("path", "error"))
-    day = utc_day(F.col("received_at"), reqs.schema["received_at"].dataType)
+    day = utc_day(F.col("received_at"), located.schema["received_at"].dataType)
     return statuses.groupBy(day.alias("day"), "status").agg(F.count(F.lit(1)).alias("n_requests"))
