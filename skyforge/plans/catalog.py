@@ -379,3 +379,19 @@ def preprocess_catalog_pruned(spark: SparkSession, base_dir: str) -> DataFrame:
     """As :func:`preprocess_catalog`, after dropping features correlated above 0.9 with an earlier one."""
     return _preprocess_job(spark, base_dir, True, "preprocess_catalog_pruned")
 
+
+
+def feature_drift_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC month of observation and feature: clean rows, mean and sample deviation, to spot
+    shifts in the photometry before a model is retrained."""
+    raw = _raw(spark, base_dir)
+    clean = cleaning.clean_catalog(raw, extra=["obs_time"]).filter(F.col("obs_time").isNotNull())
+    month = F.date_format(utc_day(F.col("obs_time"), raw.schema["obs_time"].dataType), "yyyy-MM")
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i, f in enumerate(catalog.FEATURES):
+        aggs += [F.avg(f).alias(f"m{i}"), F.stddev_samp(f).alias(f"s{i}")]
+    per_month = clean.groupBy(month.alias("month")).agg(*aggs)
+    entries = [F.struct(F.lit(f).alias("feature"), F.lit(i + 1).alias("position"), F.col(f"m{i}").alias("mean"),
+                        F.col(f"s{i}").alias("stddev")) for i, f in enumerate(catalog.FEATURES)]
+    return per_month.select("month", F.col("n").alias("n_rows"), F.inline(F.array(*entries))).select(
+        "month", "feature", "position", "n_rows", "mean", "stddev")

@@ -224,3 +224,17 @@ FROM m GROUP BY feature_a, position_a
 APPROX_DISTINCT_EXACT_SQL = """
 SELECT field_id, count(*) AS n_rows, count(DISTINCT obj_id) AS approx_objects FROM sky_objects GROUP BY field_id
 """
+
+FEATURE_DRIFT_BY_MONTH_SQL = f"""
+WITH c AS (
+  SELECT s.*, strftime(s.obs_time, '%Y-%m') AS month
+  FROM ({_CLEAN.replace("SELECT obj_id, ra, dec, u, g, r, i, z, r_petro, redshift, type, field_id, loaded_at",
+                        "SELECT *")}) s
+  WHERE s.obs_time IS NOT NULL
+)
+SELECT month, feature,
+       CAST(list_position(['ra','dec','u','g','r','i','z','r_petro','redshift'], feature) AS INTEGER) AS position,
+       count(*) AS n_rows, avg(value) AS mean, stddev_samp(value) AS stddev
+FROM c UNPIVOT (value FOR feature IN (ra, dec, u, g, r, i, z, r_petro, redshift))
+GROUP BY month, feature
+"""

@@ -80,3 +80,27 @@ SELECT model_tag, CAST(scored_at AS DATE) AS day, count(*) AS n_rows,
        count(*) FILTER (WHERE prediction = label) / count(*) AS accuracy
 FROM predictions GROUP BY ALL
 """
+
+ROC_OPERATING_POINTS_SQL = f"""
+WITH r AS ({ROC_CURVE_PER_MODEL_SQL})
+SELECT model_tag, threshold, tpr, fpr, tpr - fpr AS youden_j FROM r
+WHERE threshold IS NOT NULL AND tpr IS NOT NULL AND fpr IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY model_tag ORDER BY tpr - fpr DESC, threshold DESC) = 1
+"""
+
+MODEL_CALIBRATION_PER_MODEL_SQL = """
+SELECT model_tag, CAST(least(floor(score * 10), 9) AS INTEGER) AS bin, count(*) AS n_rows,
+       avg(score) AS mean_score, avg(CASE WHEN label = 1.0 THEN 1.0 ELSE 0.0 END) AS positive_share
+FROM predictions
+WHERE score IS NOT NULL AND split_part(model_tag, '_', 1) IN ('rf', 'lr')
+GROUP BY ALL
+"""
+
+ACCURACY_BY_FIELD_QUALITY_SQL = """
+WITH o AS (SELECT obj_id, any_value(field_id) AS field_id FROM sky_objects GROUP BY obj_id),
+g AS (SELECT o.obj_id, f.quality FROM o LEFT JOIN survey_fields f ON o.field_id = f.field_id)
+SELECT p.model_tag, g.quality, count(*) AS n_rows, count(*) FILTER (WHERE p.prediction = p.label) AS n_correct,
+       count(*) FILTER (WHERE p.prediction = p.label) / count(*) AS accuracy
+FROM predictions p JOIN g USING (obj_id)
+GROUP BY p.model_tag, g.quality
+"""
