@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from skyforge.sources.workspace import ensure_checkpoint_dir
 
-# Default number of ranges each group is cut into.
-DEFAULT_RANGES = 64
+# Ranges per group: at least MIN_RANGES, about one per ROWS_PER_RANGE rows of
+# the largest group, at most MAX_RANGES (each row is compared with the bounds).
+MIN_RANGES = 64
+MAX_RANGES = 1024
+ROWS_PER_RANGE = 1_000_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -28,8 +31,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def range_count(df: DataFrame, by: list[str]) -> int:
+    """Ranges to cut each group into, from the size of the largest group."""
+    largest = df.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+    return int(min(MAX_RANGES, max(MIN_RANGES, -(-largest // ROWS_PER_RANGE))))
+
+
 def running_sums(df: DataFrame, by: list[str], order: str, values: list[str], descending: bool = False,
-                 ranges: int = DEFAULT_RANGES, relative_error: float = 1e-3) -> DataFrame:
+                 ranges: int | None = None, relative_error: float = 1e-3) -> DataFrame:
     """Inclusive running totals of ``values`` along ``order`` within each ``by`` group.
 
     ``df`` must hold one row per (group, order value) - aggregate first - so that
@@ -38,7 +47,8 @@ def running_sums(df: DataFrame, by: list[str], order: str, values: list[str], de
     (``descending`` reverses the direction).
 
     Plan: approximate quantiles of the order value cut each group into about
-    ``ranges`` ranges of similar size; per-range totals (groups x ranges rows)
+    ``ranges`` ranges of similar size (by default sized from the largest group,
+    see :func:`range_count`); per-range totals (groups x ranges rows)
     give each range its offset; a window partitioned by (group, range) adds the
     running sum inside the range.  The result is exact - the quantiles only
     balance the work.
@@ -47,10 +57,13 @@ def running_sums(df: DataFrame, by: list[str], order: str, values: list[str], de
         single = running_sums(df.withColumn("__g", F.lit(0)), ["__g"], order, values, descending, ranges,
                               relative_error)
         return single.drop("__g")
+    if ranges is None:
+        ranges = range_count(df, by)
     key = F.col(order) * F.lit(-1.0) if descending else F.col(order).cast("double")
     keyed = df.withColumn("__k", key)
     fractions = [i / ranges for i in range(1, ranges)]
     accuracy = max(int(1.0 / relative_error), ranges * 10)
+    # the quantiles only balance the ranges: any bounds give exact sums
     group_cols = [F.col(c) for c in by]
     bounds = keyed.groupBy(*group_cols).agg(
         F.percentile_approx("__k", F.array(*[F.lit(f) for f in fractions]), accuracy).alias("__bounds"))

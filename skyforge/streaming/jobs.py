@@ -143,21 +143,28 @@ LOAD_MONTH = "load_month"
 def append_new_rows(batch: DataFrame, table_path: str) -> None:
     """Append the rows of ``batch`` not already in the table, each distinct row once.
 
-    Rows equal in every column (NULL = NULL, NaN = NaN) are written once.  The
-    table is partitioned by the UTC month of ``loaded_at``; identical rows share
-    that month, so only the batch's months are read back for the comparison.
-    Replaying a batch after a failure writes nothing twice.
+    Rows equal in every column (NULL = NULL, NaN = NaN) are written once.
+    Identical rows share their ``loaded_at``, so a batch is compared only with
+    stored rows whose ``loaded_at`` lies in the batch's own range: the table is
+    partitioned by load month and written sorted by ``loaded_at``, so that
+    filter prunes partitions and skips Parquet row groups by their statistics,
+    and a micro-batch reads back only the few stored rows near its own arrival
+    times.  Replaying a batch after a failure writes nothing twice.
     """
     spark = batch.sparkSession
     cols = batch.columns
     month = F.date_format(utc_day(F.col("loaded_at"), batch.schema["loaded_at"].dataType), "yyyy-MM")
     fresh = batch.dropDuplicates().withColumn(LOAD_MONTH, month)
     if path_exists(spark, table_path):
-        months = [r[0] for r in fresh.select(LOAD_MONTH).distinct().collect()]
-        existing = spark.read.parquet(table_path).filter(F.col(LOAD_MONTH).cast("string").isin(months))
+        span = fresh.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi"),
+                         F.collect_set(LOAD_MONTH).alias("months")).first()
+        existing = (spark.read.parquet(table_path)
+                    .filter(F.col(LOAD_MONTH).cast("string").isin(list(span["months"] or [])))
+                    .filter(F.col("loaded_at").between(span["lo"], span["hi"])))
         cond = [fresh[c].eqNullSafe(existing[c]) for c in cols]
         fresh = fresh.join(existing, cond, "left_anti")
-    fresh.write.mode("append").partitionBy(LOAD_MONTH).parquet(table_path)
+    (fresh.repartition(LOAD_MONTH).sortWithinPartitions("loaded_at")
+          .write.mode("append").partitionBy(LOAD_MONTH).parquet(table_path))
 
 
 def start_incremental_ingest(rows_stream: DataFrame, table_path: str, checkpoint: str, once: bool = True):
