@@ -130,6 +130,17 @@ def prune_decisions(corr_long: DataFrame, threshold: float = 0.9) -> DataFrame:
         F.coalesce(F.col("max_abs_corr") > F.lit(threshold), F.lit(False)).alias("dropped"))
 
 
+def prune_correlated(df: DataFrame, cols: list[str], threshold: float = 0.9) -> tuple[DataFrame, list[str]]:
+    """Drop every column of ``cols`` whose |correlation| with an earlier one exceeds ``threshold``.
+
+    Returns the table without those columns and the dropped names in column
+    order (see :func:`prune_decisions` for the rule).
+    """
+    decided = prune_decisions(correlation_matrix(df, cols), threshold)
+    dropped = [r["feature"] for r in decided.filter("dropped").orderBy("position").collect()]
+    return df.drop(*dropped), dropped
+
+
 def feature_stats(df: DataFrame, cols: list[str]) -> DataFrame:
     """Rows (feature, position, n, mean, stddev, min_value, max_value) from one aggregate."""
     aggs = [F.count(F.lit(1)).alias("n")]

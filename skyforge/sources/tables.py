@@ -75,6 +75,11 @@ def write_features(df: DataFrame, path: str, feature_names: list[str]) -> str:
     return write_table(out, path)
 
 
+def read_features(spark: SparkSession, path: str) -> DataFrame:
+    """Read a feature table written by :func:`write_features`."""
+    return spark.read.parquet(path)
+
+
 def feature_names_of(df: DataFrame) -> list[str] | None:
     """Feature order recorded by :func:`write_features`, if any."""
     if "features" not in df.columns:
