@@ -395,3 +395,26 @@ def feature_drift_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
                         F.col(f"s{i}").alias("stddev")) for i, f in enumerate(catalog.FEATURES)]
     return per_month.select("month", F.col("n").alias("n_rows"), F.inline(F.array(*entries))).select(
         "month", "feature", "position", "n_rows", "mean", "stddev")
+
+
+
+def reobservation_class_flips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Objects whose normalised class differs between their distinct observations.
+
+    Per object with at least two normalised classes (NULL classes left out):
+    distinct rows, number of classes, the class at the earliest observation
+    (ties: the smaller class text) and at the latest (ties: the larger), and
+    those two times.  One grouped aggregate, combined map-side per object.
+    """
+    normalised = F.lower(strip_unicode(F.col("type")))
+    rows = (state.dedup_rows(_raw(spark, base_dir), None)
+            .select("obj_id", "obs_time", normalised.alias("class"))
+            .filter(F.col("class").isNotNull()))
+    timed = F.when(F.col("obs_time").isNotNull(), F.struct("obs_time", "class"))
+    per_obj = rows.groupBy("obj_id").agg(
+        F.count(F.lit(1)).alias("n_observations"), F.count_distinct("class").alias("n_classes"),
+        F.min(timed).alias("first"), F.max(timed).alias("last"))
+    return per_obj.filter(F.col("n_classes") >= 2).select(
+        "obj_id", "n_observations", "n_classes", F.col("first.class").alias("first_class"),
+        F.col("last.class").alias("last_class"), F.col("first.obs_time").alias("first_obs_time"),
+        F.col("last.obs_time").alias("last_obs_time"))

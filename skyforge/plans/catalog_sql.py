@@ -238,3 +238,20 @@ SELECT month, feature,
 FROM c UNPIVOT (value FOR feature IN (ra, dec, u, g, r, i, z, r_petro, redshift))
 GROUP BY month, feature
 """
+
+REOBSERVATION_CLASS_FLIPS_SQL = """
+WITH d AS (
+  SELECT DISTINCT * FROM sky_objects
+),
+c AS (
+  SELECT obj_id, obs_time,
+         lower(regexp_replace(type, '^[\\s\\x{1C}-\\x{1F}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+|[\\s\\x{1C}-\\x{1F}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+$', '', 'g')) AS class
+  FROM d
+)
+SELECT obj_id, count(*) AS n_observations, count(DISTINCT class) AS n_classes,
+       arg_min(class, (obs_time, class)) FILTER (WHERE obs_time IS NOT NULL) AS first_class,
+       arg_max(class, (obs_time, class)) FILTER (WHERE obs_time IS NOT NULL) AS last_class,
+       min(obs_time) AS first_obs_time, max(obs_time) AS last_obs_time
+FROM c WHERE class IS NOT NULL
+GROUP BY obj_id HAVING count(DISTINCT class) >= 2
+"""

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyforge.functions import png
-from skyforge.plans import catalog, images
+from skyforge.plans import catalog, images, scores
 from tests.compare import duckdb_rows
 
 CLEAN_FEATURES_SQL = """
@@ -164,3 +164,25 @@ def test_annotated_images_decode_to_the_same_pixels_without_faces(spark, medium)
         h, w, _, pixels = png.decode(base64.b64decode(row.body))
         assert (h, w) == (ref.height, ref.width) and row.n_faces == 0
         assert pixels[0, 0].tolist() == [ref.blue, ref.green, ref.red]
+
+
+def test_score_drift_quantiles_have_bounded_rank_error(spark, medium):
+    got = {(r.model_tag, r.month): r for r in scores.score_drift_per_model(spark, medium).collect()}
+    raw = duckdb_rows(medium, "SELECT model_tag, strftime(scored_at, '%Y-%m'), score, prediction FROM predictions")
+    groups = {}
+    for tag, month, score, prediction in raw:
+        groups.setdefault((tag, month), []).append((score, prediction))
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        row = got[key]
+        scores_ = sorted(s for s, _ in values if s is not None)
+        assert row.n_rows == len(values) and row.n_scored == len(scores_)
+        assert row.positive_rate == pytest.approx(sum(p == 1.0 for _, p in values) / len(values))
+        n = len(scores_)
+        for q, value in ((0.1, row.score_p10), (0.5, row.score_p50), (0.9, row.score_p90)):
+            if n == 0:
+                assert value is None
+                continue
+            below = sum(1 for s in scores_ if s < value)
+            at_most = sum(1 for s in scores_ if s <= value)
+            assert below - 1e-4 * n - 1 <= q * n <= at_most + 1e-4 * n + 1
