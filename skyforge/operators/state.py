@@ -30,13 +30,15 @@ def latest_per_key(df: DataFrame, key: str, order: list[Column], count_col: str
     """For each ``key`` keep the row that is greatest under ``order`` (compared left to right).
 
     ``order`` entries are column expressions; put ``F.col(c).isNotNull()`` before
-    a nullable ordering column to make NULL lose.  With ``count_col`` the output
-    also carries the sum of ``weight`` (default 1 per row) for the key, so that
-    merging a current table with new rows keeps row counts exact.
+    a nullable ordering column to make NULL lose.  Rows still tied are ranked by
+    their remaining columns in table order (greater wins, NULL loses), so the
+    chosen row never depends on the order rows arrive in.  With ``count_col``
+    the output also carries the sum of ``weight`` (default 1 per row) for the
+    key, so that merging a current table with new rows keeps row counts exact.
     """
     cols = [c for c in df.columns if c != key and c != count_col]
     value = F.struct(*[col(c) for c in cols])
-    rank = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)])
+    rank = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)], value.alias("rest"))
     aggs = [F.max_by(value, rank).alias("__row")]
     if count_col:
         aggs.append(F.sum(weight if weight is not None else F.lit(1)).cast("bigint").alias(count_col))

@@ -193,7 +193,11 @@ FROM ({_CLEAN}) c
 CATALOG_LATEST_OBSERVATION_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, count(*) OVER (PARTITION BY obj_id) AS n_rows,
-         row_number() OVER (PARTITION BY obj_id ORDER BY obs_time DESC NULLS LAST, loaded_at DESC) AS rn
+         row_number() OVER (PARTITION BY obj_id ORDER BY obs_time DESC NULLS LAST, loaded_at DESC,
+           field_id DESC NULLS LAST, ra DESC NULLS LAST, dec DESC NULLS LAST, u DESC NULLS LAST,
+           g DESC NULLS LAST, r DESC NULLS LAST, i DESC NULLS LAST, z DESC NULLS LAST, r_petro DESC NULLS LAST,
+           redshift DESC NULLS LAST, plate DESC NULLS LAST, mjd DESC NULLS LAST, fiber_id DESC NULLS LAST,
+           type DESC NULLS LAST, obs_time DESC NULLS LAST, loaded_at DESC NULLS LAST, notes DESC NULLS LAST) AS rn
   FROM sky_objects
 ) WHERE rn = 1
 """
