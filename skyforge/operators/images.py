@@ -79,7 +79,7 @@ def load_images(requests: DataFrame, files: DataFrame) -> DataFrame:
     skew-aware: a path named by a large share of requests is salted so its
     requests spread over many tasks.
     """
-    located = located_requests(requests)
+    located = located_requests(requests).select("request_id", "location", "outcome")
     candidate = located.withColumn("__key", F.when(F.col("outcome") == "candidate", F.col("location")))
     right = files.select(F.col("path").alias("__path"), "content", "length")
     joined = skew_aware_join(candidate, right, "__key", "__path", "left", salt_source="request_id")
@@ -198,9 +198,11 @@ def request_statuses(located: DataFrame, per_file: DataFrame) -> DataFrame:
 
     ``per_file`` has path plus result columns and ``error`` (NULL when the file
     decoded).  500: NULL or non-UTF-8 body, remote location, unknown path or an
-    undecodable file; 400: empty location; 200 otherwise.
+    undecodable file; 400: empty location; 200 otherwise.  Request bodies are
+    not carried through the join; the parsed location stands for them.
     """
-    candidate = located.withColumn("__key", F.when(F.col("outcome") == "candidate", F.col("location")))
+    slim = located.drop("body", "source")
+    candidate = slim.withColumn("__key", F.when(F.col("outcome") == "candidate", F.col("location")))
     right = per_file.withColumnRenamed("path", "__path").withColumnRenamed("error", "__file_error")
     joined = skew_aware_join(candidate, right, "__key", "__path", "left", salt_source="request_id")
     outcome = (F.when(F.col("outcome") != "candidate", F.col("outcome"))
@@ -237,7 +239,7 @@ def annotate_requests(requests: DataFrame, files: DataFrame, scale_factor: float
     located = located_requests(requests)
     per_file = annotate(referenced_files(files, located), scale_factor, min_neighbors, detector)
     results = per_file.select("path", "n_faces", F.col("body").alias("__image"), "error")
-    answered = request_statuses(located.drop("body"), results)
+    answered = request_statuses(located, results)
     ok = F.col("status") == 200
     return answered.select("request_id", "location", "status", F.when(ok, F.col("n_faces")).alias("n_faces"),
                            F.when(ok, F.col("__image")).alias("body"), "error")

@@ -68,7 +68,8 @@ def running_sums(df: DataFrame, by: list[str], order: str, values: list[str], de
     bounds = keyed.groupBy(*group_cols).agg(
         F.percentile_approx("__k", F.array(*[F.lit(f) for f in fractions]), accuracy).alias("__bounds"))
     bucketed = keyed.join(bounds, by, "left").withColumn(
-        "__range", F.size(F.filter(F.array_distinct("__bounds"), lambda b: b < F.col("__k")))).drop("__bounds")
+        "__range", F.coalesce(F.size(F.filter(F.array_distinct("__bounds"), lambda b: b < F.col("__k"))),
+                              F.lit(0))).drop("__bounds")
     totals = bucketed.groupBy(*group_cols, "__range").agg(*[F.sum(v).alias(f"__t_{v}") for v in values])
     before = Window.partitionBy(*group_cols).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*group_cols, "__range",

@@ -8,6 +8,7 @@ the edge, with a declared schema whenever one is known.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -43,6 +44,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def read_stored_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """Files under ``path`` as (path, modification_time, length, content), one row per file.
+
+    This is Spark's ``binaryFile`` source, listed and read in parallel; the
+    columns match the stored-image table, so the image jobs accept either.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.load(path).select("path", F.col("modificationTime").alias("modification_time"), "length",
+                                    "content")
+
+
 def read_delimited(spark: SparkSession, path: str, sep: str = ";", schema: T.StructType | None = None) -> DataFrame:
     """Read delimited text with a header line.
 

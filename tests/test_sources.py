@@ -68,3 +68,18 @@ def test_prune_correlated_drops_in_column_order(spark):
                                "a double, b double, c double")
     pruned, dropped = profiling.prune_correlated(df, ["a", "b", "c"], 0.9)
     assert dropped == ["b", "c"] and pruned.columns == ["a"]
+
+
+def test_stored_files_feed_the_image_jobs(spark, scratch):
+    from skyforge.operators import images
+    from tests.test_images import GRAY, RGB, TEXT
+    folder = os.path.join(scratch, "images")
+    os.makedirs(folder)
+    for name, data in (("a.png", RGB), ("b.png", GRAY), ("c.png", TEXT)):
+        with open(os.path.join(folder, name), "wb") as handle:
+            handle.write(data)
+    stored = tables.read_stored_files(spark, folder, "*.png")
+    decoded = {os.path.basename(r.path): r for r in images.decode_images(stored).collect()}
+    assert set(decoded) == {"a.png", "b.png", "c.png"}
+    assert (decoded["a.png"].blue, decoded["a.png"].green, decoded["a.png"].red) == (30, 20, 10)
+    assert decoded["b.png"].channels == 1 and decoded["c.png"].error
