@@ -77,14 +77,19 @@ class Standardizer:
         return spark.createDataFrame(self.as_rows(names), schema)
 
 
-def fit_standardizer(df: DataFrame, input: str = "features", where: Column | None = None) -> Standardizer:
+def fit_standardizer(df: DataFrame, input: str = "features", where: Column | None = None,
+                     width: int | None = None) -> Standardizer:
     """Fit means and sample (n-1) deviations per array position in one aggregate.
 
     ``where`` restricts the rows used for fitting (for example training rows
     only) without filtering the table the scaler is later applied to.
+    ``width`` is the array length when the caller knows it; otherwise it is
+    read from the first row.
     """
-    first = df.select(F.size(input).alias("d")).filter(F.col("d").isNotNull()).limit(1).collect()
-    d = first[0]["d"] if first else 0
+    if width is None:
+        first = df.select(F.size(input).alias("d")).filter(F.col("d").isNotNull()).limit(1).collect()
+        width = first[0]["d"] if first else 0
+    d = width
     src = df if where is None else df.filter(where)
     aggs = [F.count(F.lit(1)).alias("n")]
     for i in range(d):
@@ -95,9 +100,9 @@ def fit_standardizer(df: DataFrame, input: str = "features", where: Column | Non
 
 
 def standardize(df: DataFrame, input: str = "features", output: str = "features",
-                where: Column | None = None) -> tuple[DataFrame, Standardizer]:
+                where: Column | None = None, width: int | None = None) -> tuple[DataFrame, Standardizer]:
     """Fit a :class:`Standardizer` (optionally on the rows matching ``where``) and apply it."""
-    model = fit_standardizer(df, input, where)
+    model = fit_standardizer(df, input, where, width)
     return model.transform(df, input, output), model
 
 

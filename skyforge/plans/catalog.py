@@ -255,7 +255,7 @@ def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Assembled rows scaled per position to mean 0 and sample deviation 1."""
-    scaled, _ = features.standardize(assemble_features(spark, base_dir))
+    scaled, _ = features.standardize(assemble_features(spark, base_dir), width=len(catalog.FEATURES))
     return scaled.select("obj_id", "features", "label")
 
 
@@ -274,7 +274,7 @@ def random_split(spark: SparkSession, base_dir: str) -> DataFrame:
 def standardize_train_only(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scaling fitted on keyed-split training rows only, applied to every row."""
     flagged = features.with_keyed_split(assemble_features(spark, base_dir)).drop("bucket")
-    scaled, _ = features.standardize(flagged, where=~F.col("is_test"))
+    scaled, _ = features.standardize(flagged, where=~F.col("is_test"), width=len(catalog.FEATURES))
     return scaled.select("obj_id", "is_test", "features", "label")
 
 
@@ -350,7 +350,7 @@ def preprocess(raw: DataFrame, prune: bool = False, threshold: float = PRUNE_THR
         dropped = [r["feature"] for r in decisions.filter("dropped").orderBy("position").collect()]
         names = [n for n in names if n not in dropped]
     assembled_rows = features.assemble(labelled, names, "features", keep=["obj_id"]).select("obj_id", "features", "label")
-    scaled, scaler = features.standardize(assembled_rows)
+    scaled, scaler = features.standardize(assembled_rows, width=len(names))
     if report_dir:
         tables.write_table(miss, f"{report_dir}/missing_profile")
         tables.write_table(sent, f"{report_dir}/sentinel_profile")
