@@ -418,3 +418,16 @@ def reobservation_class_flips(spark: SparkSession, base_dir: str) -> DataFrame:
         "obj_id", "n_observations", "n_classes", F.col("first.class").alias("first_class"),
         F.col("last.class").alias("last_class"), F.col("first.obs_time").alias("first_obs_time"),
         F.col("last.obs_time").alias("last_obs_time"))
+
+
+def field_seeing_vs_missing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per survey field: seeing and quality next to the share of photometric values that are
+    missing (NULL or NaN) or the sentinel, over the seven measures - bad weather versus pipeline faults."""
+    raw = _raw(spark, base_dir)
+    bad = sum((F.when(F.col(m).isNull() | F.isnan(m) | (F.col(m) == F.lit(catalog.SENTINEL)), 1).otherwise(0)
+               for m in catalog.MEASURES), F.lit(0))
+    per_field = raw.groupBy("field_id").agg(F.count(F.lit(1)).alias("n_rows"), F.sum(bad).alias("n_bad_values"))
+    fields = tables.read_table(spark, base_dir, "survey_fields").select("field_id", "seeing_arcsec", "quality")
+    share = F.col("n_bad_values") / (F.col("n_rows") * F.lit(len(catalog.MEASURES)))
+    return per_field.join(fields, "field_id", "left").select(
+        "field_id", "seeing_arcsec", "quality", "n_rows", "n_bad_values", share.alias("bad_value_share"))

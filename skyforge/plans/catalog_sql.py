@@ -259,3 +259,17 @@ SELECT obj_id, count(*) AS n_observations, count(DISTINCT class) AS n_classes,
 FROM c WHERE class IS NOT NULL
 GROUP BY obj_id HAVING count(DISTINCT class) >= 2
 """
+
+FIELD_SEEING_VS_MISSING_SQL = """
+WITH m AS (
+  SELECT field_id, value FROM sky_objects
+  UNPIVOT INCLUDE NULLS (value FOR column_name IN (u, g, r, i, z, r_petro, redshift))
+),
+per AS (
+  SELECT field_id, count(*) // 7 AS n_rows,
+         count(*) FILTER (WHERE value IS NULL OR isnan(value) OR value = -999) AS n_bad_values
+  FROM m GROUP BY field_id
+)
+SELECT per.field_id, f.seeing_arcsec, f.quality, n_rows, n_bad_values, n_bad_values / (n_rows * 7) AS bad_value_share
+FROM per LEFT JOIN survey_fields f ON per.field_id = f.field_id
+"""
