@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import base64
 import math
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from skyforge.functions import png
-from skyforge.plans import catalog, images, scores
+from skyforge.plans import catalog, images, scores, training
+from skyforge.plans import ingest as ingest_jobs
 from tests.compare import duckdb_rows
 
 CLEAN_FEATURES_SQL = """
@@ -186,3 +188,59 @@ def test_score_drift_quantiles_have_bounded_rank_error(spark, medium):
             below = sum(1 for s in scores_ if s < value)
             at_most = sum(1 for s in scores_ if s <= value)
             assert below - 1e-4 * n - 1 <= q * n <= at_most + 1e-4 * n + 1
+
+
+HEADER = "objid;field_id;ra;dec;u;g;r;i;z;r_petro;redshift;plate;mjd;fiber_id;type"
+INT_FIELDS = {0: 2 ** 63, 1: 2 ** 63, 11: 2 ** 31, 12: 2 ** 31, 13: 2 ** 31}
+
+
+def python_line_kind(line):
+    """The landed-line rules written out independently in plain Python."""
+    text = line[:-1] if line.endswith("\r") else line
+    text = text[1:] if text.startswith("\ufeff") else text
+    if text == "":
+        return "empty", None
+    if text == HEADER:
+        return "header", None
+    fields = text.split(";")
+    if len(fields) != 15:
+        return "rejected", "field_count"
+    for pos, bound in INT_FIELDS.items():
+        v = fields[pos]
+        if v and (not re.fullmatch(r"[+-]?[0-9]+", v) or not -bound <= int(v) < bound):
+            return "rejected", "bad_integer"
+    for pos in range(2, 11):
+        v = fields[pos]
+        if v and not (re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", v)
+                      or v.lower() == "nan"):
+            return "rejected", "bad_number"
+    return "accepted", None
+
+
+def test_ingest_jobs_match_a_plain_python_parser(spark, medium):
+    lines = duckdb_rows(medium, "SELECT file_name, line_no, line FROM catalog_lines")
+    kinds = {(f, n): python_line_kind(text) for f, n, text in lines}
+    accepted = {(r.file_name, r.line_no) for r in ingest_jobs.ingest_catalog_files(spark, medium).collect()}
+    rejected = {(r.file_name, r.line_no): r.reason for r in ingest_jobs.catalog_quarantine(spark, medium).collect()}
+    assert accepted == {k for k, (kind, _) in kinds.items() if kind == "accepted"}
+    assert rejected == {k: reason for k, (kind, reason) in kinds.items() if kind == "rejected"}
+    report = {r.file_name: r for r in ingest_jobs.ingest_rejects_by_file(spark, medium).collect()}
+    for name, row in report.items():
+        mine = [kind for (f, _), (kind, _) in kinds.items() if f == name]
+        assert (row.n_lines, row.n_header, row.n_empty, row.n_accepted, row.n_rejected) == (
+            len(mine), mine.count("header"), mine.count("empty"), mine.count("accepted"), mine.count("rejected"))
+
+
+def test_batch_scoring_laws(spark, medium):
+    scored = training.model_batch_scoring(spark, medium)
+    rows = scored.collect()
+    clean = duckdb_rows(medium, f"SELECT count(*) FROM ({CLEAN_FEATURES_SQL})")[0][0]
+    assert len(rows) == clean
+    assert all((r.score > 0.5) == (r.prediction == 1.0) for r in rows)
+    assert {r.label for r in rows} <= {0.0, 1.0}
+
+
+def test_binned_auc_close_to_exact_on_stored_scores(spark, medium):
+    exact = {r.model_tag: r.auc for r in scores.auc_per_model(spark, medium).collect()}
+    for row in scores.binned_auc_per_model(spark, medium).collect():
+        assert abs(row.auc_binned - exact[row.model_tag]) <= 0.005
