@@ -13,6 +13,7 @@ INF = float("inf")
 
 
 def dirty(spark):
+    # made-up rows with each kind of missing value
     rows = [(1, 1.0, "a"), (2, NAN, "a"), (3, None, "a"), (4, -999.0, "a"), (5, INF, "a"), (6, 1.0, None),
             (7, 2.0, "NaN")]
     return spark.createDataFrame(rows, "id int, x double, y string")

@@ -26,6 +26,7 @@ def make_png(pixels: np.ndarray, color_type: int) -> bytes:
             + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b""))
 
 
+# tiny images and a text file made up for the test
 RGB = make_png(np.array([[[10, 20, 30]]]), 2)
 GRAY = make_png(np.array([[9]]), 0)
 RGBA = make_png(np.array([[[10, 20, 30, 40]]]), 6)
@@ -108,6 +109,7 @@ def files_table(spark):
 
 
 def requests_table(spark):
+    # request bodies made up for the test, including deliberately invalid UTF-8
     bodies = [b"/img/a.png\n", b"", " \t　".encode(), None, b"/img/missing.png", b"/img/text.txt",
               b"\xff\xfe/img/a.png", b"https://example.invalid/a.png", b"file:///img/gray.png", b"/img/empty.png"]
     rows = [(i, bytearray(b) if b is not None else None) for i, b in enumerate(bodies)]

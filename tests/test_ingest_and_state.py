@@ -17,8 +17,9 @@ GOOD = "1237600005000000000;301022;146.3;63.2;20.4;18.3;17.8;17.4;16.8;17.3;0.17
 
 
 def lines_table(spark):
+    # landed lines made up for the test, several of them deliberately broken
     lines = [
-        "﻿" + catalog.FILE_HEADER,                   # header behind a byte-order mark
+        "\ufeff" + catalog.FILE_HEADER,                   # header behind a byte-order mark
         GOOD + "\r",                                      # carriage-return line ending
         "",                                               # empty line
         GOOD.replace("146.3", "146,3"),                   # decimal comma
@@ -60,6 +61,7 @@ def test_every_checked_line_lands_in_exactly_one_output(spark, scratch):
 
 
 def observations(spark):
+    # made-up observations of two objects
     rows = [(1, 10.0, "2024-01-01 00:00:00", "2024-01-01 01:00:00"),
             (1, 11.0, "2024-01-02 00:00:00", "2024-01-02 01:00:00"),
             (1, 12.0, None, "2024-03-01 00:00:00"),
