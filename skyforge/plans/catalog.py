@@ -340,7 +340,8 @@ def preprocess(raw: DataFrame, prune: bool = False, threshold: float = PRUNE_THR
     """
     miss, sent = profiling.raw_profiles(raw, catalog.SENTINEL)
     labelled = cleaning.labelled_catalog(raw)
-    summary = profiling.summarize(cleaning.clean_catalog(raw))
+    clean = cleaning.clean_catalog(raw)
+    summary = profiling.summarize(clean)
     names = list(catalog.FEATURES)
     corr = decisions = None
     dropped: list = []
@@ -354,6 +355,8 @@ def preprocess(raw: DataFrame, prune: bool = False, threshold: float = PRUNE_THR
     if report_dir:
         tables.write_table(miss, f"{report_dir}/missing_profile")
         tables.write_table(sent, f"{report_dir}/sentinel_profile")
+        tables.write_table(summary, f"{report_dir}/summary")
+        tables.write_table(profiling.preview(clean, [catalog.ID, *catalog.FEATURES], 5), f"{report_dir}/preview")
         if corr is not None:
             tables.write_table(corr, f"{report_dir}/correlation_matrix")
             tables.write_table(decisions, f"{report_dir}/pruning")
