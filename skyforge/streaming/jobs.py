@@ -154,7 +154,7 @@ def append_new_rows(batch: DataFrame, table_path: str) -> None:
     spark = batch.sparkSession
     cols = batch.columns
     month = F.date_format(utc_day(F.col("loaded_at"), batch.schema["loaded_at"].dataType), "yyyy-MM")
-    fresh = batch.dropDuplicates().withColumn(LOAD_MONTH, month)
+    fresh = batch.dropDuplicates().withColumn(LOAD_MONTH, month).persist()
     if path_exists(spark, table_path):
         span = fresh.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi"),
                          F.collect_set(LOAD_MONTH).alias("months")).first()
@@ -162,9 +162,12 @@ def append_new_rows(batch: DataFrame, table_path: str) -> None:
                     .filter(F.col(LOAD_MONTH).cast("string").isin(list(span["months"] or [])))
                     .filter(F.col("loaded_at").between(span["lo"], span["hi"])))
         cond = [fresh[c].eqNullSafe(existing[c]) for c in cols]
-        fresh = fresh.join(existing, cond, "left_anti")
-    (fresh.repartition(LOAD_MONTH).sortWithinPartitions("loaded_at")
+        deduped = fresh.join(existing, cond, "left_anti")
+    else:
+        deduped = fresh
+    (deduped.repartitionByRange(LOAD_MONTH, "loaded_at").sortWithinPartitions("loaded_at")
           .write.mode("append").partitionBy(LOAD_MONTH).parquet(table_path))
+    fresh.unpersist()
 
 
 def start_incremental_ingest(rows_stream: DataFrame, table_path: str, checkpoint: str, once: bool = True):
