@@ -335,8 +335,10 @@ def preprocess(raw: DataFrame, prune: bool = False, threshold: float = PRUNE_THR
     correlation pruning, then standardisation over all clean rows.  With
     ``output_path`` the feature table is written there (replacing earlier
     output, feature order kept as column metadata) and returned from the
-    written files; with ``report_dir`` the profiles, correlations and pruning
-    decisions are written next to it as tables.
+    written files; with ``report_dir`` the raw profiles, the clean-table summary
+    and a five-row preview, the correlations and pruning decisions (when
+    pruning) and the fitted scaling statistics are written next to it as tables.
+    The dropped feature names are returned in ``Preprocessed.dropped``.
     """
     miss, sent = profiling.raw_profiles(raw, catalog.SENTINEL)
     labelled = cleaning.labelled_catalog(raw)
