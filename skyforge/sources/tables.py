@@ -99,3 +99,35 @@ def feature_names_of(df: DataFrame) -> list[str] | None:
     if "features" not in df.columns:
         return None
     return df.schema["features"].metadata.get("feature_names")
+
+
+def _byte_at(data: F.Column, position: int) -> F.Column:
+    """Unsigned value of the byte at 1-based ``position`` of a binary column."""
+    return F.conv(F.hex(F.substring(data, position, 1)), 16, 10).cast("int")
+
+
+def decode_image_files(spark: SparkSession, path: str) -> DataFrame:
+    """Decode image files on disk with Spark's image source, entirely in the JVM.
+
+    Rows (path, height, width, channels, blue, green, red, error) like the
+    table-based decoder: channels as stored (1 gray, 3 colour, 4 with alpha),
+    the top-left pixel after conversion to three-channel BGR (gray repeated,
+    alpha dropped), and an error for files the source cannot decode.  Spark's
+    file sources skip zero-byte files, so those get no row here; decode the
+    stored-file table instead when every file must be reported.
+    """
+    images = (spark.read.format("image").option("dropInvalid", False)
+              .option("recursiveFileLookup", "true").load(path))
+    img = F.col("image")
+    ok = img.height > 0
+    data = img.data
+    gray = img.nChannels == 1
+    blue = _byte_at(data, 1)
+    green = F.when(gray, blue).otherwise(_byte_at(data, 2))
+    red = F.when(gray, blue).otherwise(_byte_at(data, 3))
+    return images.select(
+        img.origin.alias("path"),
+        F.when(ok, img.height).alias("height"), F.when(ok, img.width).alias("width"),
+        F.when(ok, img.nChannels).alias("channels"),
+        F.when(ok, blue).alias("blue"), F.when(ok, green).alias("green"), F.when(ok, red).alias("red"),
+        F.when(~ok, F.lit("not a decodable image")).alias("error"))

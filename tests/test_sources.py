@@ -83,3 +83,23 @@ def test_stored_files_feed_the_image_jobs(spark, scratch):
     assert set(decoded) == {"a.png", "b.png", "c.png"}
     assert (decoded["a.png"].blue, decoded["a.png"].green, decoded["a.png"].red) == (30, 20, 10)
     assert decoded["b.png"].channels == 1 and decoded["c.png"].error
+
+
+def test_jvm_image_source_agrees_with_table_decoder(spark, scratch):
+    from skyforge.operators import images
+    from tests.test_images import GRAY, RGB, RGBA, TEXT
+    folder = os.path.join(scratch, "jvm-images")
+    os.makedirs(folder)
+    for name, data in (("rgb.png", RGB), ("gray.png", GRAY), ("rgba.png", RGBA), ("text.png", TEXT)):
+        with open(os.path.join(folder, name), "wb") as handle:
+            handle.write(data)
+    jvm = {os.path.basename(r.path): r for r in tables.decode_image_files(spark, folder).collect()}
+    table = {os.path.basename(r.path): r for r in
+             images.decode_images(tables.read_stored_files(spark, folder)).collect()}
+    assert set(jvm) == set(table) == {"rgb.png", "gray.png", "rgba.png", "text.png"}
+    for name in ("rgb.png", "gray.png", "rgba.png"):
+        a, b = jvm[name], table[name]
+        assert (a.height, a.width, a.channels, a.blue, a.green, a.red) == \
+            (b.height, b.width, b.channels, b.blue, b.green, b.red)
+        assert a.error is None
+    assert jvm["text.png"].error and jvm["text.png"].height is None
