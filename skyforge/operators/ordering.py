@@ -31,9 +31,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def range_count(df: DataFrame, by: list[str]) -> int:
+def largest_group(df: DataFrame, by: list[str]) -> int:
+    """Row count of the largest ``by`` group (one small aggregate)."""
+    return df.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+
+
+def range_count(largest: int) -> int:
     """Ranges to cut each group into, from the size of the largest group."""
-    largest = df.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
     return int(min(MAX_RANGES, max(MIN_RANGES, -(-largest // ROWS_PER_RANGE))))
 
 
@@ -46,9 +50,11 @@ def running_sums(df: DataFrame, by: list[str], order: str, values: list[str], de
     ``v`` over rows of the group whose order value comes at or before this one
     (``descending`` reverses the direction).
 
-    Plan: approximate quantiles of the order value cut each group into about
-    ``ranges`` ranges of similar size (by default sized from the largest group,
-    see :func:`range_count`); per-range totals (groups x ranges rows)
+    When no group has more than ``ROWS_PER_RANGE`` rows (and ``ranges`` is not
+    given) a window per group suffices: no task then holds more than that many
+    rows.  Otherwise approximate quantiles of the order value cut each group
+    into about ``ranges`` ranges of similar size (by default sized from the
+    largest group, see :func:`range_count`); per-range totals (groups x ranges rows)
     give each range its offset; a window partitioned by (group, range) adds the
     running sum inside the range.  The result is exact - the quantiles only
     balance the work.
@@ -57,9 +63,13 @@ def running_sums(df: DataFrame, by: list[str], order: str, values: list[str], de
         single = running_sums(df.withColumn("__g", F.lit(0)), ["__g"], order, values, descending, ranges,
                               relative_error)
         return single.drop("__g")
-    if ranges is None:
-        ranges = range_count(df, by)
     key = F.col(order) * F.lit(-1.0) if descending else F.col(order).cast("double")
+    if ranges is None:
+        largest = largest_group(df, by)
+        if largest <= ROWS_PER_RANGE:
+            whole = Window.partitionBy(*[F.col(c) for c in by]).orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+            return df.select("*", *[F.sum(v).over(whole).alias(f"cum_{v}") for v in values])
+        ranges = range_count(largest)
     keyed = df.withColumn("__k", key)
     fractions = [i / ranges for i in range(1, ranges)]
     accuracy = max(int(1.0 / relative_error), ranges * 10)

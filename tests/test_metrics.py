@@ -128,3 +128,18 @@ def test_global_row_number_is_dense_and_ordered(spark):
     by_n = sorted(numbered, key=lambda r: r.n)
     assert [r.n for r in by_n] == list(range(1, 3001))
     assert [(r.k, r.i) for r in by_n] == sorted((k, i) for k, i in rows)
+
+
+def test_auc_and_roc_through_the_range_path(spark, monkeypatch):
+    # force the range-partitioned plan that large groups take
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 10)
+    rows = random_scores(8, 1200, ["hot", "b"])
+    df = spark.createDataFrame(rows, "model_tag string, score double, label double")
+    got = {r.model_tag: r.auc for r in metrics.auc(df, ["model_tag"]).collect()}
+    for g in ("hot", "b"):
+        assert got[g] == pytest.approx(brute_auc([(s, lab) for gg, s, lab in rows if gg == g]), abs=1e-12)
+    roc = [r for r in metrics.roc_curve(df, ["model_tag"]).collect() if r.model_tag == "hot" and r.threshold is not None]
+    hot = [(s, lab) for gg, s, lab in rows if gg == "hot" and s is not None]
+    n_pos = sum(1 for _, lab in hot if lab == 1.0)
+    for r in roc:
+        assert r.tpr == pytest.approx(sum(1 for s, lab in hot if lab == 1.0 and s >= r.threshold) / n_pos)
