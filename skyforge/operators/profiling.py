@@ -78,32 +78,44 @@ CORRELATION_SCHEMA = "feature_a string, feature_b string, position_a int, positi
 def correlation_values(df: DataFrame, cols: list[str]) -> list[tuple]:
     """Pearson correlations of every ordered pair of ``cols`` as (a, b, pos_a, pos_b, corr) tuples.
 
-    Two passes, each one global aggregate with partial aggregation in every
-    task: the first finds each column's mean and whether it varies (min < max),
-    the second sums the products of the mean-centred values for the d*(d+1)/2
-    pairs - the numerically stable two-pass method.  Only O(d^2) numbers reach
-    the driver.  A constant column has an undefined correlation (None); a
-    defined diagonal is exactly 1.0; NaN (from infinite values) becomes None.
+    One pass over the table: a single global aggregate (partial in every task)
+    of the row count, the sums of the shifted values and of their pairwise
+    products, and whether each column varies (min < max).  The shift is each
+    column's value in the first row; shifting does not change the result, it
+    only keeps the sums small so the covariance stays accurate when a
+    column's mean is large next to its spread.  Only O(d^2) numbers reach the
+    driver.  Rows must be complete in ``cols``.  A constant column has an
+    undefined correlation (None); a defined diagonal is exactly 1.0; NaN (from
+    infinite values) becomes None.
     """
     d = len(cols)
-    x = {c: col(c).cast("double") for c in cols}
-    first = df.agg(*[F.avg(x[c]).alias(f"m{i}") for i, c in enumerate(cols)],
-                   *[(F.min(x[c]) < F.max(x[c])).alias(f"v{i}") for i, c in enumerate(cols)]).first()
-    centred = {c: x[c] - F.lit(first[f"m{i}"]) for i, c in enumerate(cols)}
-    sums = df.agg(*[F.sum(centred[cols[i]] * centred[cols[j]]).alias(f"s{i}_{j}")
-                    for i in range(d) for j in range(i, d)]).first()
+    x = [col(c).cast("double") for c in cols]
+    head = df.select(*[x[i].alias(f"h{i}") for i in range(d)]).first()
+    shift = []
+    for i in range(d):
+        value = head[f"h{i}"] if head is not None else None
+        shift.append(float(value) if value is not None and math.isfinite(value) else 0.0)
+    z = [x[i] - F.lit(shift[i]) for i in range(d)]
+    row = df.agg(F.count(F.lit(1)).alias("n"),
+                 *[F.sum(z[i]).alias(f"t{i}") for i in range(d)],
+                 *[(F.min(x[i]) < F.max(x[i])).alias(f"v{i}") for i in range(d)],
+                 *[F.sum(z[i] * z[j]).alias(f"s{i}_{j}") for i in range(d) for j in range(i, d)]).first()
+    n = row["n"]
+
+    def centred(i: int, j: int) -> float:
+        return row[f"s{min(i, j)}_{max(i, j)}"] - row[f"t{i}"] * row[f"t{j}"] / n
+
     out = []
     for i in range(d):
         for j in range(d):
-            lo, hi = min(i, j), max(i, j)
             value = None
-            if first[f"v{i}"] and first[f"v{j}"]:
+            if n and row[f"v{i}"] and row[f"v{j}"]:
                 if i == j:
                     value = 1.0
                 else:
-                    denom = (sums[f"s{lo}_{lo}"] or 0.0) * (sums[f"s{hi}_{hi}"] or 0.0)
-                    ratio = sums[f"s{lo}_{hi}"] / math.sqrt(denom) if denom > 0 else float("nan")
-                    value = None if math.isnan(ratio) else ratio
+                    denom = centred(i, i) * centred(j, j)
+                    ratio = centred(i, j) / math.sqrt(denom) if denom > 0 else float("nan")
+                    value = None if math.isnan(ratio) else max(-1.0, min(1.0, ratio))
             out.append((cols[i], cols[j], i + 1, j + 1, value))
     return out
 
