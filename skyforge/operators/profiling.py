@@ -8,6 +8,7 @@ the long (one row per column or pair) shape is produced after that merge.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,18 +76,65 @@ def _nan_to_null(c: Column) -> Column:
 CORRELATION_SCHEMA = "feature_a string, feature_b string, position_a int, position_b int, corr double"
 
 
-def correlation_values(df: DataFrame, cols: list[str]) -> list[tuple]:
-    """Pearson correlations of every ordered pair of ``cols`` as (a, b, pos_a, pos_b, corr) tuples.
-
-    One pass over the table: a single global aggregate (partial in every task)
-    of the row count, the sums of the shifted values and of their pairwise
-    products, and whether each column varies (min < max).  The shift is each
-    column's value in the first row; shifting does not change the result, it
-    only keeps the sums small so the covariance stays accurate when a
-    column's mean is large next to its spread.  Only O(d^2) numbers reach the
-    driver.  Rows must be complete in ``cols``.  A constant column has an
-    undefined correlation (None); a defined diagonal is exactly 1.0; NaN (from
-    infinite values) becomes None.
+@dataclass(frozen=True)
+class Moments:
+    """Row count, first and second moments of a set of columns, from one aggregate.
+
+    Sums are taken over values shifted by each column's value in the first row;
+    shifting does not change any statistic, it only keeps the sums small so
+    that variances and covariances stay accurate when a column's mean is large
+    next to its spread.  Size O(d^2), kept on the driver.
+    """
+
+    cols: tuple
+    n: int
+    shift: tuple
+    sums: tuple
+    products: dict
+    varies: tuple
+
+    def centred(self, i: int, j: int) -> float:
+        """Sum over rows of (x_i - mean_i) * (x_j - mean_j)."""
+        return self.products[(min(i, j), max(i, j))] - self.sums[i] * self.sums[j] / self.n
+
+    def means(self) -> list:
+        return [None if not self.n else self.shift[i] + self.sums[i] / self.n for i in range(len(self.cols))]
+
+    def stddevs(self) -> list:
+        """Sample standard deviations (n - 1); 0.0 for a constant column, None with fewer than two rows."""
+        out = []
+        for i in range(len(self.cols)):
+            if self.n < 2:
+                out.append(None)
+            elif not self.varies[i]:
+                out.append(0.0)
+            else:
+                out.append(math.sqrt(max(self.centred(i, i), 0.0) / (self.n - 1)))
+        return out
+
+    def correlations(self) -> list[tuple]:
+        """(a, b, pos_a, pos_b, corr) for every ordered pair; None where undefined."""
+        d = len(self.cols)
+        out = []
+        for i in range(d):
+            for j in range(d):
+                value = None
+                if self.n and self.varies[i] and self.varies[j]:
+                    if i == j:
+                        value = 1.0
+                    else:
+                        denom = self.centred(i, i) * self.centred(j, j)
+                        ratio = self.centred(i, j) / math.sqrt(denom) if denom > 0 else float("nan")
+                        value = None if math.isnan(ratio) else max(-1.0, min(1.0, ratio))
+                out.append((self.cols[i], self.cols[j], i + 1, j + 1, value))
+        return out
+
+
+def moments(df: DataFrame, cols: list[str]) -> Moments:
+    """:class:`Moments` of ``cols`` in one pass: a single global aggregate, partial in every task.
+
+    Rows must be complete in ``cols``.  Whether a column varies is decided
+    exactly (min < max), never from a rounded variance.
     """
     d = len(cols)
     x = [col(c).cast("double") for c in cols]
@@ -100,24 +148,16 @@ def correlation_values(df: DataFrame, cols: list[str]) -> list[tuple]:
                  *[F.sum(z[i]).alias(f"t{i}") for i in range(d)],
                  *[(F.min(x[i]) < F.max(x[i])).alias(f"v{i}") for i in range(d)],
                  *[F.sum(z[i] * z[j]).alias(f"s{i}_{j}") for i in range(d) for j in range(i, d)]).first()
-    n = row["n"]
+    return Moments(tuple(cols), row["n"], tuple(shift), tuple(row[f"t{i}"] for i in range(d)),
+                   {(i, j): row[f"s{i}_{j}"] for i in range(d) for j in range(i, d)},
+                   tuple(bool(row[f"v{i}"]) for i in range(d)))
 
-    def centred(i: int, j: int) -> float:
-        return row[f"s{min(i, j)}_{max(i, j)}"] - row[f"t{i}"] * row[f"t{j}"] / n
 
-    out = []
-    for i in range(d):
-        for j in range(d):
-            value = None
-            if n and row[f"v{i}"] and row[f"v{j}"]:
-                if i == j:
-                    value = 1.0
-                else:
-                    denom = centred(i, i) * centred(j, j)
-                    ratio = centred(i, j) / math.sqrt(denom) if denom > 0 else float("nan")
-                    value = None if math.isnan(ratio) else max(-1.0, min(1.0, ratio))
-            out.append((cols[i], cols[j], i + 1, j + 1, value))
-    return out
+def correlation_values(df: DataFrame, cols: list[str]) -> list[tuple]:
+    """Pearson correlations of every ordered pair of ``cols`` as (a, b, pos_a, pos_b, corr) tuples,
+    from one pass (see :func:`moments`).  A constant column has an undefined correlation (None); a
+    defined diagonal is exactly 1.0; NaN (from infinite values) becomes None."""
+    return moments(df, cols).correlations()
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -347,13 +347,22 @@ def preprocess(raw: DataFrame, prune: bool = False, threshold: float = PRUNE_THR
     names = list(catalog.FEATURES)
     corr = decisions = None
     dropped: list = []
+    scaler = None
     if prune:
-        corr = profiling.correlation_matrix(labelled, names).cache()
+        # one pass gives the correlations and, for the kept features, the scaling statistics
+        stats = profiling.moments(labelled, names)
+        corr = raw.sparkSession.createDataFrame(stats.correlations(), profiling.CORRELATION_SCHEMA)
         decisions = profiling.prune_decisions(corr, threshold).cache()
         dropped = [r["feature"] for r in decisions.filter("dropped").orderBy("position").collect()]
-        names = [n for n in names if n not in dropped]
+        kept = [i for i, n in enumerate(names) if n not in dropped]
+        means, stddevs = stats.means(), stats.stddevs()
+        scaler = features.Standardizer(tuple(means[i] for i in kept), tuple(stddevs[i] for i in kept), stats.n)
+        names = [names[i] for i in kept]
     assembled_rows = features.assemble(labelled, names, "features", keep=["obj_id"]).select("obj_id", "features", "label")
-    scaled, scaler = features.standardize(assembled_rows, width=len(names))
+    if scaler is None:
+        scaled, scaler = features.standardize(assembled_rows, width=len(names))
+    else:
+        scaled = scaler.transform(assembled_rows)
     if report_dir:
         tables.write_table(miss, f"{report_dir}/missing_profile")
         tables.write_table(sent, f"{report_dir}/sentinel_profile")
