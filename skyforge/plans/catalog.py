@@ -176,11 +176,17 @@ def class_balance_by_field(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_objects_by_field(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exact rows and HyperLogLog++ distinct object estimate (about 1% error) per field."""
+    """Exact rows and HyperLogLog++ distinct object estimate (about 1% error) per field.
+
+    The estimate is clamped to [1, n_rows]: a field cannot hold more distinct
+    objects than rows.
+    """
     raw = _raw(spark, base_dir)
-    return raw.groupBy("field_id").agg(
+    out = raw.groupBy("field_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.approx_count_distinct("obj_id", 0.01).alias("approx_objects"))
+    clamped = F.greatest(F.lit(1), F.least(F.col("approx_objects"), F.col("n_rows"))).cast("bigint")
+    return out.withColumn("approx_objects", clamped)
 
 
 def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
