@@ -5,7 +5,7 @@ from __future__ import annotations
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from skyforge.operators import cleaning, metrics
+from skyforge.operators import cleaning, joins, metrics
 from tests.test_metrics import brute_auc
 
 rows_strategy = st.lists(
@@ -54,3 +54,18 @@ def test_cleaning_is_idempotent_and_exact(spark, values):
     kept = sorted(r.id for r in once.collect())
     assert kept == sorted(r.id for r in twice.collect())
     assert kept == [i for i, v in enumerate(values) if v is not None and v == v and v != -999.0]
+
+
+@SLOW
+@given(keys=st.lists(st.one_of(st.none(), st.sampled_from(["a", "b", "c", "d"])), min_size=1, max_size=60),
+       right_keys=st.lists(st.sampled_from(["a", "b", "e"]), min_size=0, max_size=5, unique=True),
+       fraction=st.sampled_from([0.05, 0.2, 0.5]), how=st.sampled_from(["left", "inner"]))
+def test_skew_aware_join_equals_plain_join(spark, keys, right_keys, fraction, how):
+    left = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "id long, key string")
+    right = spark.createDataFrame([(k, n) for n, k in enumerate(right_keys)], "rkey string, v long")
+    salted = joins.skew_aware_join(left, right, "key", "rkey", how, hot_fraction=fraction, salt_buckets=4,
+                                   salt_source="id")
+    plain = left.join(right, left.key == right.rkey, how)
+    cols = ["id", "key", "rkey", "v"]
+    assert sorted(map(tuple, salted.select(*cols).collect()), key=str) == \
+        sorted(map(tuple, plain.select(*cols).collect()), key=str)
