@@ -69,10 +69,6 @@ def preview(df: DataFrame, order_by: list[str], n: int = 5) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("position"), *[col(c) for c in df.columns])
 
 
-def _nan_to_null(c: Column) -> Column:
-    return F.when(~F.isnan(c), c)
-
-
 CORRELATION_SCHEMA = "feature_a string, feature_b string, position_a int, position_b int, corr double"
 
 
