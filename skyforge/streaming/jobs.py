@@ -178,4 +178,3 @@ def start_incremental_ingest(rows_stream: DataFrame, table_path: str, checkpoint
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).drop(LOAD_MONTH)
-
