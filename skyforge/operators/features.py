@@ -139,3 +139,17 @@ def random_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 33):
     flagged = with_random_split(df, weights[1] / total, seed).cache()
     return (flagged.filter(~F.col("is_test")).drop("is_test"),
             flagged.filter(F.col("is_test")).drop("is_test"))
+
+
+def split(df: DataFrame, weights=(0.8, 0.2), seed: int = 33, key: str | None = None):
+    """(train, test) frames: by a stable hash of ``key`` when given, else by one seeded draw per row.
+
+    With a key, an id's bucket (md5 of '<seed>:<id>', modulo 10,000) decides its
+    side, so every row of an object lands together and the split is the same
+    on every run; the test share is ``weights[1] / sum(weights)``.
+    """
+    total = float(sum(weights))
+    if key is None:
+        return random_split(df, weights, seed)
+    test_from = int(round(10000 * (1.0 - weights[1] / total)))
+    return keyed_split(df, key, seed, test_from)

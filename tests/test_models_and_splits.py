@@ -114,3 +114,12 @@ def test_feature_table_records_feature_order(spark, medium, tmp_path):
     assert [r.d for r in width] == [len(prepared.feature_names)]
     means = prepared.features.select(*[F.avg(F.col("features")[i]) for i in range(len(prepared.feature_names))]).first()
     assert all(abs(m) < 1e-9 for m in means)
+
+
+def test_split_by_key_keeps_objects_together(spark):
+    df = spark.range(0, 3000).select((F.col("id") % 700).alias("obj_id"), F.col("id").alias("row"))
+    train, test = features.split(df, (0.8, 0.2), 33, key="obj_id")
+    assert train.count() + test.count() == 3000
+    assert train.select("obj_id").intersect(test.select("obj_id")).count() == 0
+    a, b = features.split(df, (0.8, 0.2), 33)
+    assert a.count() + b.count() == 3000
