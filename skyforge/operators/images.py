@@ -127,8 +127,9 @@ def _detector_factory(scale_factor: float, min_neighbors: int, detector):
 def detect_faces(files: DataFrame, scale_factor: float = 1.1, min_neighbors: int = 5, detector=None) -> DataFrame:
     """Faces per stored image: (path, height, width, n_faces, boxes, error).
 
-    The detector is built once per task.  Undecodable files get an error and no
-    count; a missing detector library fails the job rather than the row.
+    The detector is built once per task.  Undecodable files, and images on which
+    the detector itself fails, get an error and no count; a missing detector
+    library fails the job rather than the row.
     """
     make = _detector_factory(scale_factor, min_neighbors, detector)
 
@@ -139,10 +140,16 @@ def detect_faces(files: DataFrame, scale_factor: float = 1.1, min_neighbors: int
             for path, content in zip(pdf["path"], pdf["content"]):
                 try:
                     h, w, _, bgr = png.decode(bytes(content) if content is not None else None)
+                    found = det(faces.to_gray(bgr))
                 except png.PngError as exc:
                     rows.append((path, None, None, None, None, str(exc)))
                     continue
-                boxes = [dict(x=int(x), y=int(y), w=int(bw), h=int(bh)) for x, y, bw, bh in det(faces.to_gray(bgr))]
+                except faces.DetectorUnavailable:
+                    raise
+                except Exception as exc:
+                    rows.append((path, h, w, None, None, f"face detection failed: {exc}"))
+                    continue
+                boxes = [dict(x=int(x), y=int(y), w=int(bw), h=int(bh)) for x, y, bw, bh in found]
                 rows.append((path, h, w, len(boxes), boxes, None))
             yield pd.DataFrame(rows, columns=["path", "height", "width", "n_faces", "boxes", "error"])
 
@@ -153,8 +160,10 @@ def annotate(files: DataFrame, scale_factor: float = 1.1, min_neighbors: int = 5
              color=(0, 255, 0), thickness: int = 2) -> DataFrame:
     """Outline detected faces and export each image as one-line Base64 PNG.
 
-    Rows (path, height, width, n_faces, body, error); undecodable files get an
-    error and NULL body.  ``color`` is BGR (default green).
+    Rows (path, height, width, n_faces, body, error); undecodable files and
+    images whose detection or encoding fails get an error and NULL body (their
+    requests answer 500); a missing detector library fails the job.  ``color``
+    is BGR (default green).
     """
     make = _detector_factory(scale_factor, min_neighbors, detector)
 
@@ -168,9 +177,15 @@ def annotate(files: DataFrame, scale_factor: float = 1.1, min_neighbors: int = 5
                 except png.PngError as exc:
                     rows.append((path, None, None, None, None, str(exc)))
                     continue
-                boxes = det(faces.to_gray(bgr))
-                drawn = png.draw_boxes(bgr, boxes, color, thickness)
-                body = base64.b64encode(png.encode(drawn)).decode("ascii")
+                try:
+                    boxes = det(faces.to_gray(bgr))
+                    drawn = png.draw_boxes(bgr, boxes, color, thickness)
+                    body = base64.b64encode(png.encode(drawn)).decode("ascii")
+                except faces.DetectorUnavailable:
+                    raise
+                except Exception as exc:
+                    rows.append((path, h, w, None, None, f"annotation failed: {exc}"))
+                    continue
                 rows.append((path, h, w, len(boxes), body, None))
             yield pd.DataFrame(rows, columns=["path", "height", "width", "n_faces", "body", "error"])
 
@@ -224,7 +239,7 @@ def request_statuses(located: DataFrame, per_file: DataFrame) -> DataFrame:
     for key, text in messages.items():
         error = F.when(F.col("outcome") == key, F.lit(text)).otherwise(error)
     error = F.when(F.col("outcome") == "undecodable",
-                   F.concat(F.lit("cannot decode image: "), F.col("__file_error"))).otherwise(error)
+                   F.concat(F.lit("image could not be processed: "), F.col("__file_error"))).otherwise(error)
     return joined.withColumn("status", status).withColumn("error", error).drop("__key", "__path", "__file_error")
 
 

@@ -172,3 +172,24 @@ def test_skew_aware_join_equals_plain_join(spark):
     assert sorted(map(tuple, salted.select("id", "key", "rkey", "v").collect()), key=str) == \
         sorted(map(tuple, plain.select("id", "key", "rkey", "v").collect()), key=str)
     assert joins.heavy_keys(left, "key", 0.1).collect()[0][0] == "hot"
+
+
+def test_detector_failure_on_one_image_answers_500_for_its_requests_only(spark):
+    # stand-in detector made up for the test: it fails on gray images only
+    def picky(gray):
+        if gray.shape == (1, 1) and int(gray[0, 0]) == 9:
+            raise ValueError("cannot search this image")
+        return []
+
+    out = {r.request_id: r for r in images.annotate_requests(requests_table(spark), files_table(spark),
+                                                             detector=picky).collect()}
+    assert out[0].status == 200 and out[0].n_faces == 0
+    assert out[8].status == 500 and "cannot search this image" in out[8].error and out[8].body is None
+
+
+def test_missing_detector_library_fails_the_job(spark):
+    def unavailable(gray):
+        raise faces.DetectorUnavailable("no detector here")
+
+    with pytest.raises(Exception, match="no detector here"):
+        images.annotate_requests(requests_table(spark), files_table(spark), detector=unavailable).collect()
