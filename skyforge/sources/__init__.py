@@ -1,0 +1 @@
+"""Table readers and writers, run logs, stream sources and the shared work folder."""
