@@ -110,6 +110,19 @@ def combine_class_day(partials: DataFrame) -> DataFrame:
                                                  F.count_distinct("obj_id").alias("n_distinct_objects"))
 
 
+def compact_partials(spark: SparkSession, partials_path: str, output_path: str) -> DataFrame:
+    """Re-aggregate all per-batch partials into one (day, class, obj_id, n) table at ``output_path``.
+
+    The partials are additive, so the compacted table gives exactly the same
+    final counts; a long-running job can point its readers at the compacted
+    table plus the batches written after it.
+    """
+    merged = (spark.read.parquet(partials_path).groupBy("day", "class", "obj_id")
+              .agg(F.sum("n").alias("n")))
+    merged.write.mode("overwrite").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
 def start_daily_class_partials(rows_stream: DataFrame, partials_path: str, checkpoint: str, once: bool = True):
     """Write each micro-batch's partial aggregates under its batch id (idempotent on replay)."""
     def write(batch: DataFrame, batch_id: int) -> None:

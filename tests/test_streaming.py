@@ -92,3 +92,11 @@ def test_model_accuracy_survives_restart(spark, small, scratch):
     out, ck = f"{scratch}/result", f"{scratch}/ck"
     run_twice(lambda s: jobs.start_model_accuracy(s, out, ck), write, spark, landing, full.schema)
     assert rows(spark.read.parquet(out)) == rows(jobs.daily_model_accuracy(full))
+
+
+def test_compacted_partials_give_the_same_counts(spark, landed_catalog, scratch):
+    full, write, landing = landed_catalog
+    out, ck = f"{scratch}/partials", f"{scratch}/ck"
+    run_twice(lambda s: jobs.start_daily_class_partials(s, out, ck), write, spark, landing, full.schema)
+    compacted = jobs.compact_partials(spark, out, f"{scratch}/compacted")
+    assert rows(jobs.combine_class_day(compacted)) == rows(jobs.combine_class_day(spark.read.parquet(out)))
