@@ -103,3 +103,12 @@ def test_jvm_image_source_agrees_with_table_decoder(spark, scratch):
             (b.height, b.width, b.channels, b.blue, b.green, b.red)
         assert a.error is None
     assert jvm["text.png"].error and jvm["text.png"].height is None
+
+
+def test_job_folders_live_under_the_shared_checkpoint_folder(spark):
+    from skyforge.sources import workspace
+    root = workspace.shared_dir(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert configured.rstrip("/").endswith(root.rstrip("/").split(":")[-1])
+    first, second = workspace.run_dir(spark, "job"), workspace.run_dir(spark, "job")
+    assert first != second and first.startswith(f"{root}/skyforge/job/")
