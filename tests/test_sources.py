@@ -7,9 +7,10 @@ import os
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyforge.operators import features, profiling
+from skyforge.operators import features, images, profiling
 from skyforge.plans import training
-from skyforge.sources import runlogs, tables
+from skyforge.sources import runlogs, tables, workspace
+from tests.test_images import GRAY, RGB, RGBA, TEXT
 
 
 def write_csv(folder, text):
@@ -71,8 +72,6 @@ def test_prune_correlated_drops_in_column_order(spark):
 
 
 def test_stored_files_feed_the_image_jobs(spark, scratch):
-    from skyforge.operators import images
-    from tests.test_images import GRAY, RGB, TEXT
     folder = os.path.join(scratch, "images")
     os.makedirs(folder)
     for name, data in (("a.png", RGB), ("b.png", GRAY), ("c.png", TEXT)):
@@ -86,8 +85,6 @@ def test_stored_files_feed_the_image_jobs(spark, scratch):
 
 
 def test_jvm_image_source_agrees_with_table_decoder(spark, scratch):
-    from skyforge.operators import images
-    from tests.test_images import GRAY, RGB, RGBA, TEXT
     folder = os.path.join(scratch, "jvm-images")
     os.makedirs(folder)
     for name, data in (("rgb.png", RGB), ("gray.png", GRAY), ("rgba.png", RGBA), ("text.png", TEXT)):
@@ -106,7 +103,6 @@ def test_jvm_image_source_agrees_with_table_decoder(spark, scratch):
 
 
 def test_job_folders_live_under_the_shared_checkpoint_folder(spark):
-    from skyforge.sources import workspace
     root = workspace.shared_dir(spark)
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert configured.rstrip("/").endswith(root.rstrip("/").split(":")[-1])
