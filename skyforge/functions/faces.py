@@ -5,23 +5,17 @@ its stock frontal-face model), loaded once per task by the jobs.  Callers may
 pass any other detector: a callable taking a grayscale ``uint8`` array and
 returning ``(x, y, w, h)`` boxes.
 
-Without OpenCV, :class:`WindowBoundDetector` stands in: the cascade's smallest
-search window is 24 x 24 pixels and the multi-scale search only ever enlarges
-it, so an image smaller than that in either direction can hold no detection
-and gets zero faces exactly.  For a larger image it raises
-:class:`DetectorUnavailable`, which fails the job instead of marking rows.
+Without OpenCV, :func:`load_detector` raises :class:`DetectorUnavailable`, which fails the job
+instead of marking rows.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-# Size of the frontal-face cascade's search window, in pixels.
-CASCADE_WINDOW = (24, 24)
-
 
 class DetectorUnavailable(RuntimeError):
-    """No face detector library can run on this image."""
+    """No face detector library is installed."""
 
 
 def to_gray(bgr: np.ndarray) -> np.ndarray:
@@ -46,25 +40,9 @@ class OpenCvCascadeDetector:
         return [tuple(int(v) for v in box) for box in found]
 
 
-class WindowBoundDetector:
-    """Zero faces for images below the cascade window; otherwise the real detector is required."""
-
-    def __init__(self, scale_factor: float = 1.1, min_neighbors: int = 5, window=CASCADE_WINDOW):
-        self.scale_factor = scale_factor
-        self.min_neighbors = min_neighbors
-        self.window = window
-
-    def __call__(self, gray: np.ndarray):
-        h, w = gray.shape[:2]
-        if w < self.window[0] or h < self.window[1]:
-            return []
-        raise DetectorUnavailable(
-            f"a {w}x{h} image needs the OpenCV cascade detector, which is not installed")
-
-
 def load_detector(scale_factor: float = 1.1, min_neighbors: int = 5):
-    """OpenCV's cascade when importable, else :class:`WindowBoundDetector`."""
+    """OpenCV's cascade; without OpenCV an error, whatever the image."""
     try:
         return OpenCvCascadeDetector(scale_factor, min_neighbors)
-    except ImportError:
-        return WindowBoundDetector(scale_factor, min_neighbors)
+    except ImportError as exc:
+        raise DetectorUnavailable("face detection needs OpenCV (cv2), which is not installed") from exc

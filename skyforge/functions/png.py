@@ -19,6 +19,10 @@ SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
 # Colour type -> samples per pixel.
 _SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+# Bit depths that each colour type allows.
+_DEPTHS = {0: (1, 2, 4, 8, 16), 2: (8, 16), 3: (1, 2, 4, 8), 4: (8, 16), 6: (8, 16)}
+# First column, first row, column step and row step of each interlacing pass.
+_PASSES = ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2))
 
 
 class PngError(ValueError):
@@ -97,6 +101,32 @@ def _samples(rows: np.ndarray, width: int, depth: int, samples: int) -> np.ndarr
     return (bits.astype(np.int32) @ weights).reshape(h, width, 1)
 
 
+def _row_bytes(width: int, depth: int, samples: int) -> int:
+    return (width * depth * samples + 7) // 8
+
+
+def _image(raw: bytes, width: int, height: int, depth: int, samples: int) -> np.ndarray:
+    rows = _unfilter(raw, height, _row_bytes(width, depth, samples), max(1, depth * samples // 8))
+    return _samples(rows, width, depth, samples)
+
+
+def _interlaced(raw: bytes, width: int, height: int, depth: int, samples: int) -> np.ndarray:
+    """Put the seven reduced images of an interlaced file in their places."""
+    out, at = None, 0
+    for left, top, across, down in _PASSES:
+        w, h = -(-(width - left) // across), -(-(height - top) // down)
+        if w > 0 and h > 0:
+            size = h * (1 + _row_bytes(w, depth, samples))
+            part = _image(raw[at:at + size], w, h, depth, samples)
+            at += size
+            if out is None:
+                out = np.zeros((height, width, samples), part.dtype)
+            out[top::down, left::across] = part
+    if at != len(raw):
+        raise PngError("interlaced image data has the wrong length")
+    return out
+
+
 def decode(data: bytes) -> tuple[int, int, int, np.ndarray]:
     """Decode PNG bytes to (height, width, channels in the file, BGR uint8 array h x w x 3)."""
     if data is None or len(data) == 0:
@@ -116,6 +146,8 @@ def decode(data: bytes) -> tuple[int, int, int, np.ndarray]:
                 raise PngError("bad IHDR length")
             header = struct.unpack(">IIBBBBB", body)
         elif ctype == b"PLTE":
+            if not body or len(body) % 3:
+                raise PngError("bad palette length")
             palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3)
         elif ctype == b"IDAT":
             idat.append(body)
@@ -128,19 +160,14 @@ def decode(data: bytes) -> tuple[int, int, int, np.ndarray]:
     if not idat:
         raise PngError("no image data")
     width, height, depth, ctype_, _, _, interlace = header
-    if ctype_ not in _SAMPLES or depth not in (1, 2, 4, 8, 16) or width == 0 or height == 0:
+    if depth not in _DEPTHS.get(ctype_, ()) or width == 0 or height == 0 or interlace > 1:
         raise PngError("unsupported image header")
-    if interlace:
-        raise PngError("interlaced PNG is not supported")
     samples = _SAMPLES[ctype_]
-    bits_per_pixel = depth * samples
-    row_bytes = (width * bits_per_pixel + 7) // 8
     try:
         raw = zlib.decompress(b"".join(idat))
     except zlib.error as exc:
         raise PngError(f"corrupt image data: {exc}") from None
-    rows = _unfilter(raw, height, row_bytes, max(1, bits_per_pixel // 8))
-    values = _samples(rows, width, depth, samples)
+    values = _interlaced(raw, width, height, depth, samples) if interlace else _image(raw, width, height, depth, samples)
     if ctype_ == 3:
         if palette is None:
             raise PngError("palette image without PLTE")

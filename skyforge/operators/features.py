@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyforge.functions.columns import col, keyed_bucket, numeric_columns
+from skyforge.functions.columns import col, keyed_bucket
 
 
 def assemble(df: DataFrame, cols: list[str], output: str = "features", keep=()) -> DataFrame:
@@ -33,12 +33,13 @@ def assemble(df: DataFrame, cols: list[str], output: str = "features", keep=())
 def ensure_features(df: DataFrame, label: str = "label", keep=(), output: str = "features") -> DataFrame:
     """Use an existing ``features`` column as is; otherwise assemble every other column.
 
-    Without a ``features`` column, all numeric columns except the label and the
-    pass-through ``keep`` columns become features, unscaled, in schema order.
+    Without a ``features`` column, all columns except the label and the
+    pass-through ``keep`` columns become features, unscaled, in schema order;
+    one that is not numeric is an error that names it.
     """
     if output in df.columns:
         return df
-    cols = numeric_columns(df, exclude=(label, *keep))
+    cols = [c for c in df.columns if c not in (label, *keep)]
     return assemble(df, cols, output=output, keep=(*keep, label)).select(
         *[col(c) for c in keep], output, col(label))
 
@@ -136,7 +137,7 @@ def with_random_split(df: DataFrame, test_weight: float = 0.2, seed: int = 33) -
 def random_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 33):
     """(train, test) frames with the given weights, from a single draw per row."""
     total = float(sum(weights))
-    flagged = with_random_split(df, weights[1] / total, seed).cache()
+    flagged = with_random_split(df, weights[1] / total, seed)
     return (flagged.filter(~F.col("is_test")).drop("is_test"),
             flagged.filter(F.col("is_test")).drop("is_test"))
 

@@ -21,9 +21,9 @@ NUMBER_FIELDS = ["ra", "dec", "u", "g", "r", "i", "z", "r_petro", "redshift"]
 TYPED_COLUMNS = ["obj_id", "field_id", "ra", "dec", "u", "g", "r", "i", "z", "r_petro", "redshift",
                  "plate", "mjd", "fiber_id", "type"]
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_NAN = r"^(?i)nan$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_NAN = r"^(?i)nan\z"
 
 
 def _field(i: int) -> Column:
@@ -44,7 +44,7 @@ def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     within range (bad_integer); measures are '.'-decimal numbers with optional
     exponent, or 'nan' in any case (bad_number).  Empty fields become NULL.
     """
-    text = F.regexp_replace(F.regexp_replace(F.col(line), "\r$", ""), "^\\x{FEFF}", "")
+    text = F.regexp_replace(F.regexp_replace(F.col(line), r"\r\z", ""), "^\\x{FEFF}", "")
     staged = lines.withColumn("__text", text).withColumn("__fields", F.split("__text", ";", -1))
     typed = []
     bad_int = F.lit(False)

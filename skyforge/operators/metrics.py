@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyforge.operators.ordering import materialize, running_sums
+from skyforge.operators.ordering import running_sums
 
 
 def _group(by) -> list[str]:
@@ -34,18 +34,14 @@ def score_counts(df: DataFrame, by=(), score: str = "score", label: str = "label
     size is the number of distinct scores, not the number of rows.
     """
     by = _group(by)
-    counts = (df.filter(F.col(score).isNotNull())
-                .groupBy(*by, F.col(score).alias("score"))
-                .agg(F.count_if(F.col(label) == 1.0).alias("pos"), F.count_if(F.col(label) == 0.0).alias("neg")))
-    # the ranking metrics read this table several times; write it once instead
-    # of re-aggregating the scored rows for every use
-    return materialize(counts)
+    return (df.filter(F.col(score).isNotNull())
+              .groupBy(*by, F.col(score).alias("score"))
+              .agg(F.count_if(F.col(label) == 1.0).alias("pos"), F.count_if(F.col(label) == 0.0).alias("neg")))
 
 
 def _with_totals(counts: DataFrame, by: list[str]) -> DataFrame:
     cum = running_sums(counts, by, "score", ["pos", "neg"], descending=True)
-    totals = counts.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    return cum.join(totals, by)
+    return cum.withColumnsRenamed({"total_pos": "P", "total_neg": "N"})
 
 
 def auc(df: DataFrame, by=(), score: str = "score", label: str = "label") -> DataFrame:
@@ -100,8 +96,7 @@ def binned_auc(df: DataFrame, by=(), score: str = "score", label: str = "label",
     df, by, extra = _ensure_group(df, by)
     counts = score_counts(df, by, score, label).withColumn("rows", F.col("pos") + F.col("neg"))
     cum = running_sums(counts, by, "score", ["pos", "neg", "rows"], descending=True)
-    totals = counts.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.sum("rows").alias("R"))
-    cum = cum.join(totals, by)
+    cum = cum.withColumnsRenamed({"total_pos": "P", "total_neg": "N", "total_rows": "R"})
     before = F.col("cum_rows") - F.col("rows")
     cum = cum.withColumn("bin", F.floor(before * F.lit(bins) / F.col("R")))
     points = cum.groupBy(*by, "bin").agg(F.max("cum_pos").alias("cp"), F.max("cum_neg").alias("cn"),

@@ -8,18 +8,11 @@ small per-range offsets afterwards, so no task holds more than one range.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyforge.sources.workspace import ensure_checkpoint_dir
 
-# Ranges per group: at least MIN_RANGES, about one per ROWS_PER_RANGE rows of
-# the largest group, at most MAX_RANGES (each row is compared with the bounds).
-MIN_RANGES = 64
-MAX_RANGES = 1024
-ROWS_PER_RANGE = 1_000_000
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
 
@@ -31,63 +24,40 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def largest_group(df: DataFrame, by: list[str]) -> int:
-    """Row count of the largest ``by`` group (one small aggregate)."""
-    return df.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-
-
-def range_count(largest: int) -> int:
-    """Ranges to cut each group into, from the size of the largest group."""
-    return int(min(MAX_RANGES, max(MIN_RANGES, -(-largest // ROWS_PER_RANGE))))
-
-
 def running_sums(df: DataFrame, by: list[str], order: str, values: list[str], descending: bool = False,
-                 ranges: int | None = None, relative_error: float = 1e-3) -> DataFrame:
+                 ranges: int | None = None) -> DataFrame:
     """Inclusive running totals of ``values`` along ``order`` within each ``by`` group.
 
     ``df`` must hold one row per (group, order value) - aggregate first - so that
-    ties are already merged.  For every row the output adds ``cum_<v>`` = sum of
+    ties are already merged.  For every row the output adds ``cum_<v>``, the sum of
     ``v`` over rows of the group whose order value comes at or before this one
-    (``descending`` reverses the direction).
+    (``descending`` reverses the direction), and ``total_<v>``, the group's sum.
 
-    When no group has more than ``ROWS_PER_RANGE`` rows (and ``ranges`` is not
-    given) a window per group suffices: no task then holds more than that many
-    rows.  Otherwise approximate quantiles of the order value cut each group
-    into about ``ranges`` ranges of similar size (by default sized from the
-    largest group, see :func:`range_count`); per-range totals (groups x ranges rows)
-    give each range its offset; a window partitioned by (group, range) adds the
-    running sum inside the range.  The result is exact - the quantiles only
-    balance the work.
+    Rows are dealt into ``ranges`` of similar size by group and order value (by
+    default one per shuffle partition), so a large group spreads over many tasks,
+    and written once, so that both passes see the same ranges.  Each range's sums
+    become the offsets of the later ranges of its group, and a window adds up the
+    rows within a range.
     """
-    if not by:
-        single = running_sums(df.withColumn("__g", F.lit(0)), ["__g"], order, values, descending, ranges,
-                              relative_error)
-        return single.drop("__g")
     key = F.col(order) * F.lit(-1.0) if descending else F.col(order).cast("double")
-    if ranges is None:
-        largest = largest_group(df, by)
-        if largest <= ROWS_PER_RANGE:
-            whole = Window.partitionBy(*[F.col(c) for c in by]).orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
-            return df.select("*", *[F.sum(v).over(whole).alias(f"cum_{v}") for v in values])
-        ranges = range_count(largest)
-    keyed = df.withColumn("__k", key)
-    fractions = [i / ranges for i in range(1, ranges)]
-    accuracy = max(int(1.0 / relative_error), ranges * 10)
-    # the quantiles only balance the ranges: any bounds give exact sums
-    group_cols = [F.col(c) for c in by]
-    bounds = keyed.groupBy(*group_cols).agg(
-        F.percentile_approx("__k", F.array(*[F.lit(f) for f in fractions]), accuracy).alias("__bounds"))
-    bucketed = keyed.join(bounds, by, "left").withColumn(
-        "__range", F.coalesce(F.size(F.filter(F.array_distinct("__bounds"), lambda b: b < F.col("__k"))),
-                              F.lit(0))).drop("__bounds")
-    totals = bucketed.groupBy(*group_cols, "__range").agg(*[F.sum(v).alias(f"__t_{v}") for v in values])
-    before = Window.partitionBy(*group_cols).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*group_cols, "__range",
-                            *[F.coalesce(F.sum(f"__t_{v}").over(before), F.lit(0)).alias(f"__o_{v}") for v in values])
-    joined = bucketed.join(offsets, [*by, "__range"], "left")
-    inside = Window.partitionBy(*group_cols, "__range").orderBy("__k").rowsBetween(Window.unboundedPreceding, 0)
-    out = joined.select("*", *[(F.col(f"__o_{v}") + F.sum(v).over(inside)).alias(f"cum_{v}") for v in values])
-    return out.drop("__k", "__range", *[f"__o_{v}" for v in values])
+    count = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.withColumn("__k", key).repartitionByRange(count, *by, "__k").withColumn("__range", F.spark_partition_id())
+    dealt = materialize(dealt)
+    sums = dealt.groupBy(*by, "__range").agg(*[F.sum(v).alias(f"__s_{v}") for v in values])
+    # one element per range of the group, not per row
+    of_group = sums.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("__range", *[f"__s_{v}" for v in values]))).alias("__all"))
+
+    def added(ranges_: Column, value: str) -> Column:
+        return F.aggregate(ranges_, F.lit(0).cast(sums.schema[f"__s_{value}"].dataType), lambda n, r: n + r[f"__s_{value}"])
+
+    offsets = of_group.select(*by, "__all", F.posexplode("__all").alias("__at", "__one")).select(
+        *by, F.col("__one.__range").alias("__range"),
+        *[added(F.slice("__all", F.lit(1), F.col("__at")), v).alias(f"__o_{v}") for v in values],
+        *[added(F.col("__all"), v).alias(f"total_{v}") for v in values])
+    inside = Window.partitionBy(*by, "__range").orderBy("__k").rowsBetween(Window.unboundedPreceding, 0)
+    summed = dealt.join(offsets, [*by, "__range"]).select(
+        "*", *[(F.col(f"__o_{v}") + F.sum(v).over(inside)).alias(f"cum_{v}") for v in values])
+    return summed.drop("__k", "__range", *[f"__o_{v}" for v in values])
 
 
 def global_row_number(df: DataFrame, order: list, output: str = "row_no") -> DataFrame:

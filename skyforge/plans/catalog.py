@@ -248,7 +248,12 @@ def catalog_latest_observation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def assembled(raw: DataFrame) -> DataFrame:
-    """Clean, labelled rows as (obj_id, features array of the nine doubles, label)."""
+    """Clean, labelled rows as (obj_id, features array of the nine doubles, label).
+
+    A table that already has a ``features`` column is returned unchanged.
+    """
+    if "features" in raw.columns:
+        return raw
     labelled = cleaning.labelled_catalog(raw)
     return features.assemble(labelled, catalog.FEATURES, "features", keep=["obj_id"]).select(
         "obj_id", "features", "label")

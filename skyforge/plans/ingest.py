@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyforge.operators import ingest
+from skyforge import catalog
+from skyforge.operators import cleaning, features, ingest, profiling
 from skyforge.sources import tables, workspace
 
 
@@ -29,3 +30,19 @@ def catalog_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_rejects_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per landed file: header, empty, accepted and rejected line counts."""
     return ingest.file_report(ingest.classify_lines(_lines(spark, base_dir)))
+
+
+def preprocess_landed_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed text files straight to a standardised feature table with a binary label.
+
+    Rejected lines, profiles of the accepted rows and the feature table are written next to each other.
+    """
+    out = workspace.run_dir(spark, "preprocess_landed_catalog")
+    accepted, _ = ingest.ingest(_lines(spark, base_dir), f"{out}/typed", f"{out}/quarantine")
+    for name, profile in zip(("missing", "sentinel"), profiling.raw_profiles(accepted)):
+        tables.write_table(profile, f"{out}/report/{name}")
+    place = ["file_name", "line_no", "obj_id"]
+    labelled = cleaning.labelled_catalog(accepted, extra=place[:2])
+    scaled, _ = features.standardize(features.assemble(labelled, catalog.FEATURES, keep=place))
+    tables.write_table(scaled.select(*place, "features", "label"), f"{out}/features")
+    return spark.read.parquet(f"{out}/features")

@@ -15,7 +15,7 @@ from skyforge.streaming import jobs
 
 
 def _stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return tables.stream_table(spark, base_dir, name, max_files_per_trigger=1)
+    return tables.stream_table(spark, base_dir, name)
 
 
 def streaming_model_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:

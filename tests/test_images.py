@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import importlib.util
 import base64
 import struct
 import zlib
@@ -96,11 +97,33 @@ def test_draw_boxes_outlines_in_green():
     assert out[4, 4].tolist() == [0, 0, 0]
 
 
-def test_window_bound_detector():
-    det = faces.WindowBoundDetector()
-    assert det(np.zeros((23, 40), dtype=np.uint8)) == []
-    with pytest.raises(faces.DetectorUnavailable):
-        det(np.zeros((24, 24), dtype=np.uint8))
+def test_no_detector_without_its_library():
+    if importlib.util.find_spec("cv2") is None:
+        with pytest.raises(faces.DetectorUnavailable):
+            faces.load_detector()
+
+
+def png_file(width, height, depth, kind, interlace, raw, palette=None):
+    """A PNG made up for the test from raw filtered rows."""
+    header = struct.pack(">IIBBBBB", width, height, depth, kind, 0, 0, interlace)
+    extra = [png._chunk(b"PLTE", palette)] if palette is not None else []
+    return png.SIGNATURE + b"".join([png._chunk(b"IHDR", header), *extra, png._chunk(b"IDAT", zlib.compress(raw)),
+                                     png._chunk(b"IEND", b"")])
+
+
+def test_interlaced_image_equals_the_plain_one():
+    pixels = np.arange(9 * 11 * 3, dtype=np.uint8).reshape(9, 11, 3)
+    raw = b""
+    for left, top, across, down in ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)):
+        raw += b"".join(b"\0" + row.tobytes() for row in pixels[top::down, left::across] if row.size)
+    assert (png.decode(png_file(11, 9, 8, 2, 1, raw))[3] == pixels[..., ::-1]).all()
+
+
+def test_malformed_palette_and_depth_are_errors_of_the_file():
+    for data in (png_file(1, 1, 8, 3, 0, b"\0\0", palette=b"\1\2\3\4"), png_file(1, 1, 4, 2, 0, b"\0\0\0"),
+                 png_file(1, 1, 16, 3, 0, b"\0\0\0", palette=b"\1\2\3")):
+        with pytest.raises(png.PngError):
+            png.decode(data)
 
 
 def files_table(spark):
@@ -166,12 +189,12 @@ def test_skew_aware_join_equals_plain_join(spark):
     left_rows = [(i, "hot" if i % 2 else f"k{i % 7}") for i in range(400)] + [(1000, None)]
     left = spark.createDataFrame(left_rows, "id long, key string")
     right = spark.createDataFrame([("hot", 1), ("k0", 2), ("k2", 3), ("other", 4)], "rkey string, v int")
-    salted = joins.skew_aware_join(left, right, "key", "rkey", "left", hot_fraction=0.1, salt_buckets=8,
-                                   salt_source="id")
+    salted = joins.skew_aware_join(left, right, "key", "rkey", "left", rows_per_task=40, salt_source="id")
     plain = left.join(right, left.key == right.rkey, "left")
     assert sorted(map(tuple, salted.select("id", "key", "rkey", "v").collect()), key=str) == \
         sorted(map(tuple, plain.select("id", "key", "rkey", "v").collect()), key=str)
-    assert joins.heavy_keys(left, "key", 0.1).collect()[0][0] == "hot"
+    # 200 of the rows share a key: five parts of 40 rows
+    assert {tuple(r) for r in joins.heavy_keys(left, "key", 40).collect()} == {("hot", 5)}
 
 
 def test_detector_failure_on_one_image_answers_500_for_its_requests_only(spark):

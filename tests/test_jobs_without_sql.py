@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyforge.functions import png
+from skyforge.operators import images as image_operators
 from skyforge.plans import catalog, images, scores, training
 from skyforge.plans import ingest as ingest_jobs
 from tests.compare import duckdb_rows
@@ -143,19 +144,22 @@ def test_load_image_requests_locations_match_python(spark, medium):
             assert (row.content is not None) == (loc in paths)
 
 
-def test_status_report_agrees_with_annotation_job(spark, medium):
-    answered = images.annotate_image_requests(spark, medium)
-    per_day = answered.join(images.image_request_dedup(spark, medium).select("request_id", "received_at"),
-                            "request_id").groupBy(F.to_date("received_at").alias("day"), "status").count()
+def test_status_report_agrees_with_annotation(spark, medium):
+    # a detector made up for the test that never finds a face
+    files = spark.read.parquet(f"{medium}/image_files.parquet")
+    requests = spark.read.parquet(f"{medium}/image_requests.parquet").dropDuplicates()
+    answered = image_operators.annotate_requests(requests, files, detector=lambda gray: [])
+    per_day = answered.join(requests.select("request_id", "received_at"), "request_id").groupBy(
+        F.to_date("received_at").alias("day"), "status").count()
     want = {(r.day, r.status): r["count"] for r in per_day.collect()}
     got = {(r.day, r.status): r.n_requests for r in images.request_status_daily(spark, medium).collect()}
-    assert got == want
-    statuses = {r.status for r in answered.collect()}
-    assert statuses <= {200, 400, 500}
+    assert got == want and {status for _, status in want} <= {200, 400, 500}
 
 
 def test_annotated_images_decode_to_the_same_pixels_without_faces(spark, medium):
-    annotated = {r.path: r for r in images.annotate_images(spark, medium).collect()}
+    # a detector made up for the test that never finds a face
+    files = spark.read.parquet(f"{medium}/image_files.parquet")
+    annotated = {r.path: r for r in image_operators.annotate(files, detector=lambda gray: []).collect()}
     decoded = {r.path: r for r in images.decode_images(spark, medium).collect()}
     assert set(annotated) == set(decoded)
     for path, row in annotated.items():

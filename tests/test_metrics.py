@@ -130,9 +130,8 @@ def test_global_row_number_is_dense_and_ordered(spark):
     assert [(r.k, r.i) for r in by_n] == sorted((k, i) for k, i in rows)
 
 
-def test_auc_and_roc_through_the_range_path(spark, monkeypatch):
-    # force the range-partitioned plan that large groups take
-    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 10)
+def test_auc_and_roc_of_a_hot_model(spark):
+    # one hot model spread over many partitions
     rows = random_scores(8, 1200, ["hot", "b"])
     df = spark.createDataFrame(rows, "model_tag string, score double, label double")
     got = {r.model_tag: r.auc for r in metrics.auc(df, ["model_tag"]).collect()}

@@ -59,12 +59,11 @@ def test_cleaning_is_idempotent_and_exact(spark, values):
 @SLOW
 @given(keys=st.lists(st.one_of(st.none(), st.sampled_from(["a", "b", "c", "d"])), min_size=1, max_size=60),
        right_keys=st.lists(st.sampled_from(["a", "b", "e"]), min_size=0, max_size=5, unique=True),
-       fraction=st.sampled_from([0.05, 0.2, 0.5]), how=st.sampled_from(["left", "inner"]))
-def test_skew_aware_join_equals_plain_join(spark, keys, right_keys, fraction, how):
+       share=st.sampled_from([1, 4, 20]), how=st.sampled_from(["left", "inner"]))
+def test_skew_aware_join_equals_plain_join(spark, keys, right_keys, share, how):
     left = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "id long, key string")
     right = spark.createDataFrame([(k, n) for n, k in enumerate(right_keys)], "rkey string, v long")
-    salted = joins.skew_aware_join(left, right, "key", "rkey", how, hot_fraction=fraction, salt_buckets=4,
-                                   salt_source="id")
+    salted = joins.skew_aware_join(left, right, "key", "rkey", how, rows_per_task=share, salt_source="id")
     plain = left.join(right, left.key == right.rkey, how)
     cols = ["id", "key", "rkey", "v"]
     assert sorted(map(tuple, salted.select(*cols).collect()), key=str) == \

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,7 +56,9 @@ def test_run_logs_append_with_fixed_schema(spark, scratch):
 
 def test_feature_fallback_assembles_other_numeric_columns(spark):
     df = spark.createDataFrame([(1, 2.0, 3, 1.0, "x")], "obj_id long, a double, b int, label double, note string")
-    out = features.ensure_features(df, "label", keep=("obj_id",))
+    with pytest.raises(TypeError, match="note"):
+        features.ensure_features(df, "label", keep=("obj_id",))
+    out = features.ensure_features(df.drop("note"), "label", keep=("obj_id",))
     row = out.first()
     assert out.columns == ["obj_id", "features", "label"] and row.features == [2.0, 3.0]
     already = spark.createDataFrame([(1, [5.0], 0.0)], "obj_id long, features array<double>, label double")
