@@ -12,13 +12,14 @@ that every worker holds, and scoring reads each text once.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +60,7 @@ class Chain:
             passed = [self.weights[_step(kind, step)][k] for kind, p in zip(self.kinds, chances)
                       for step in STEPS if p > step and _step(kind, step) in self.weights]
             margin = intercept + math.fsum([*(w[k] for w in seen), *passed])
-            chances.append(1 / (1 + math.exp(-max(-700.0, min(700.0, margin)))))
+            chances.append(1 / (1 + math.exp(-margin)) if margin > -700 else 0.0)
         return chances
 
 
@@ -67,29 +68,41 @@ def _step(kind: str, step: float) -> bytes:
     return f"{kind} > {step}".encode()  # no word has a space
 
 
-def fit_chain(rows: DataFrame, kinds: list[str], folds: int = 2, vocabulary: int = 10_000, penalty: float = 0.001) -> Chain:
-    """Learn the kinds in order from ``rows`` with ``terms``, ``fold`` (0 to folds - 1) and a 0/1 column for each kind."""
-    known = CountVectorizer(inputCol="terms", outputCol="inputs", vocabSize=vocabulary, minDF=3).fit(rows).vocabulary
-    names = [*known, *(_step(kind, step).decode() for kind in kinds[:-1] for step in STEPS)]
-    vectors = CountVectorizerModel.from_vocabulary(names, inputCol="terms",
-                                                   outputCol="inputs").setBinary(True)
-    intercepts, columns = [], []
+def fit_chain(rows: DataFrame, kinds: list[str], folds: int = 2, vocabulary: int = 10_000, penalty: float = 0.001,
+              tasks: int = 3) -> Chain:
+    """Learn the kinds in order from ``rows`` with ``terms``, ``fold`` (0 to folds - 1) and a 0/1 column for each kind.
+
+    The examples are few, so each fit runs as ``tasks`` tasks, and the fits of one kind run side by side.
+    Examples too few to learn from (no term in three of them, or an empty fold) give a chain that always answers 0.
+    """
+    frequent = rows.select(F.explode("terms").alias("term")).groupBy("term").count().filter("count >= 3")
+    known = [r["term"] for r in frequent.orderBy(F.desc("count"), "term").limit(vocabulary).collect()]
+    if not known or rows.select("fold").distinct().count() < folds:
+        return Chain(kinds, [-math.inf] * len(kinds), {})
+    # vectors go on without their metadata, a name for every term, which each later plan would carry along
+    bare = lambda name: F.col(name).alias("inputs", metadata={})
+    vectors = CountVectorizerModel.from_vocabulary(known, inputCol="terms", outputCol="vector")
+    inputs = vectors.transform(rows).select(bare("vector"), "fold", *kinds)
+    append = VectorAssembler(inputCols=["inputs", "passed"], outputCol="vector")
+    names, intercepts, columns = list(known), [], []
     for kind in kinds:
         learner = LogisticRegression(featuresCol="inputs", labelCol=kind, maxIter=30, regParam=penalty,
                                      elasticNetParam=1.0, standardization=False)
-        # without the vectors' metadata, a name for every term, which each later plan would carry along
-        inputs = vectors.transform(rows).withColumn("inputs", F.col("inputs").alias("inputs", metadata={}))
-        model = learner.fit(inputs)
+        data = staged(inputs, "toxicity_inputs").coalesce(tasks)
+        others = [data.filter(F.col("fold") != fold) for fold in range(folds)] if kind != kinds[-1] else []
+        with ThreadPoolExecutor(folds + 1) as pool:
+            model, *unaware = pool.map(learner.fit, [data, *others])
         intercepts.append(model.intercept)
         columns.append(model.coefficients.toArray())
-        if kind != kinds[-1]:
+        if unaware:
             chance = vector_to_array("probability")[1]
-            passed = F.array_compact(F.array(*[F.when(chance > step, F.lit(_step(kind, step).decode())) for step in STEPS]))
-            unseen = [learner.fit(inputs.filter(F.col("fold") != fold)).transform(inputs.filter(F.col("fold") == fold))
-                      for fold in range(folds)]
-            rows = staged(reduce(DataFrame.unionByName, unseen).select(
-                F.concat("terms", passed).alias("terms"), "fold", *kinds), "toxicity_folds")
-    weights = {name.encode(): [float(c[i]) for c in columns] for i, name in enumerate(names) if any(c[i] for c in columns)}
+            passed = array_to_vector(F.array(*[(chance > step).cast("double") for step in STEPS]))
+            unseen = reduce(DataFrame.unionByName, [m.transform(data.filter(F.col("fold") == fold))
+                                                    for fold, m in enumerate(unaware)])
+            inputs = append.transform(unseen.withColumn("passed", passed)).select(bare("vector"), "fold", *kinds)
+            names += [_step(kind, step).decode() for step in STEPS]
+    weights = {name.encode(): [float(c[i]) if i < len(c) else 0.0 for c in columns] for i, name in enumerate(names)
+               if any(i < len(c) and c[i] for c in columns)}
     return Chain(kinds, intercepts, weights)
 
 
@@ -99,7 +112,8 @@ def toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
 
     The chain is learned from about ``sample`` labelled documents at most, picked by a hash of
     their key; every document is scored.  NULL and empty texts are scored as texts without words.
-    Repeated rows and NULL keys keep their rows; other columns are ignored.
+    Repeated rows and NULL keys keep their rows; other columns are ignored.  Without enough
+    labelled documents to learn from, every probability is 0.
     """
     known = labels.filter(F.col(key).isNotNull() & F.col(label).isNotNull()).select(
         F.col(key).alias("key"), F.col(label).cast("double").alias("toxic"))
