@@ -346,15 +346,13 @@ def preprocess(raw: DataFrame, prune: bool = False, threshold: float = PRUNE_THR
     correlation pruning, then standardisation over all clean rows.  With
     ``output_path`` the feature table is written there (replacing earlier
     output, feature order kept as column metadata) and returned from the
-    written files; with ``report_dir`` the raw profiles, the clean-table summary
-    and a five-row preview, the correlations and pruning decisions (when
+    written files; with ``report_dir`` the raw profiles, the clean-table summary,
+    the correlations and pruning decisions (when
     pruning) and the fitted scaling statistics are written next to it as tables.
     The dropped feature names are returned in ``Preprocessed.dropped``.
     """
     miss, sent = profiling.raw_profiles(raw, catalog.SENTINEL)
     labelled = cleaning.labelled_catalog(raw)
-    clean = cleaning.clean_catalog(raw)
-    summary = profiling.summarize(clean)
     names = list(catalog.FEATURES)
     corr = decisions = None
     dropped: list = []
@@ -374,11 +372,13 @@ def preprocess(raw: DataFrame, prune: bool = False, threshold: float = PRUNE_THR
         scaled, scaler = features.standardize(assembled_rows, width=len(names))
     else:
         scaled = scaler.transform(assembled_rows)
+    # the clean rows were counted when the scaling was fitted
+    summary = raw.sparkSession.createDataFrame([(scaler.n, len(cleaning.clean_catalog(raw).columns))],
+                                               "n_rows bigint, n_columns int")
     if report_dir:
         tables.write_table(miss, f"{report_dir}/missing_profile")
         tables.write_table(sent, f"{report_dir}/sentinel_profile")
         tables.write_table(summary, f"{report_dir}/summary")
-        tables.write_table(profiling.preview(clean, [catalog.ID, *catalog.FEATURES], 5), f"{report_dir}/preview")
         if corr is not None:
             tables.write_table(corr, f"{report_dir}/correlation_matrix")
             tables.write_table(decisions, f"{report_dir}/pruning")
@@ -389,20 +389,20 @@ def preprocess(raw: DataFrame, prune: bool = False, threshold: float = PRUNE_THR
     return Preprocessed(scaled, names, scaler, miss, sent, summary, corr, decisions, dropped, output_path)
 
 
-def _preprocess_job(spark: SparkSession, base_dir: str, prune: bool, job: str) -> DataFrame:
-    out = workspace.run_dir(spark, job)
+def _preprocess_job(spark: SparkSession, base_dir: str, prune: bool, job: str, output_dir: str | None) -> DataFrame:
+    out = output_dir or workspace.run_dir(spark, job)
     result = preprocess(_raw(spark, base_dir), prune=prune, output_path=f"{out}/features", report_dir=f"{out}/report")
     return result.features
 
 
-def preprocess_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+def preprocess_catalog(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Standardised nine-feature table with binary label, written under the shared folder."""
-    return _preprocess_job(spark, base_dir, False, "preprocess_catalog")
+    return _preprocess_job(spark, base_dir, False, "preprocess_catalog", output_dir)
 
 
-def preprocess_catalog_pruned(spark: SparkSession, base_dir: str) -> DataFrame:
+def preprocess_catalog_pruned(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """As :func:`preprocess_catalog`, after dropping features correlated above 0.9 with an earlier one."""
-    return _preprocess_job(spark, base_dir, True, "preprocess_catalog_pruned")
+    return _preprocess_job(spark, base_dir, True, "preprocess_catalog_pruned", output_dir)
 
 
 

@@ -104,3 +104,21 @@ SELECT p.model_tag, g.quality, count(*) AS n_rows, count(*) FILTER (WHERE p.pred
 FROM predictions p JOIN g USING (obj_id)
 GROUP BY p.model_tag, g.quality
 """
+
+MODEL_PAIR_SIGNIFICANCE_SQL = """
+WITH latest AS (
+    SELECT model_tag, obj_id, prediction = label AS is_right
+    FROM predictions
+    QUALIFY row_number() OVER (PARTITION BY model_tag, obj_id
+                               ORDER BY scored_at DESC, prediction DESC, label DESC) = 1
+), counts AS (
+    SELECT a.model_tag AS model_a, b.model_tag AS model_b, count(*) AS n_common,
+           count(*) FILTER (WHERE a.is_right AND NOT b.is_right) AS n_only_a,
+           count(*) FILTER (WHERE b.is_right AND NOT a.is_right) AS n_only_b
+    FROM latest a JOIN latest b ON a.obj_id = b.obj_id AND a.model_tag < b.model_tag
+    GROUP BY ALL
+), tested AS (
+    SELECT *, (n_only_a - n_only_b) ** 2 / nullif(n_only_a + n_only_b, 0)::DOUBLE AS statistic FROM counts
+)
+SELECT *, coalesce(statistic > 3.841, false) AS differs FROM tested
+"""
