@@ -68,15 +68,17 @@ def _step(kind: str, step: float) -> bytes:
     return f"{kind} > {step}".encode()  # no word has a space
 
 
-def fit_chain(rows: DataFrame, kinds: list[str], folds: int = 2, vocabulary: int = 10_000, penalty: float = 0.001,
-              tasks: int = 3) -> Chain:
+def fit_chain(rows: DataFrame, kinds: list[str], folds: int = 2, penalty: float = 1.0, tasks: int = 3) -> Chain:
     """Learn the kinds in order from ``rows`` with ``terms``, ``fold`` (0 to folds - 1) and a 0/1 column for each kind.
 
+    Every term found in three rows takes part.  ``penalty`` is in rows: a term whose evidence is worth fewer gets no
+    weight.  It does not grow with the examples, so more of them never hide a rare word.
     The examples are few, so each fit runs as ``tasks`` tasks, and the fits of one kind run side by side.
     Examples too few to learn from (no term in three of them, or an empty fold) give a chain that always answers 0.
     """
-    frequent = rows.select(F.explode("terms").alias("term")).groupBy("term").count().filter("count >= 3")
-    known = [r["term"] for r in frequent.orderBy(F.desc("count"), "term").limit(vocabulary).collect()]
+    shared = rows.select(F.explode("terms").alias("term")).groupBy("term").count().filter("count >= 3")
+    known = [r["term"] for r in shared.select("term").orderBy("term").collect()]
+    size = rows.count()
     if not known or rows.select("fold").distinct().count() < folds:
         return Chain(kinds, [-math.inf] * len(kinds), {})
     # vectors go on without their metadata, a name for every term, which each later plan would carry along
@@ -86,7 +88,7 @@ def fit_chain(rows: DataFrame, kinds: list[str], folds: int = 2, vocabulary: int
     append = VectorAssembler(inputCols=["inputs", "passed"], outputCol="vector")
     names, intercepts, columns = list(known), [], []
     for kind in kinds:
-        learner = LogisticRegression(featuresCol="inputs", labelCol=kind, maxIter=30, regParam=penalty,
+        learner = LogisticRegression(featuresCol="inputs", labelCol=kind, maxIter=30, regParam=penalty / size,
                                      elasticNetParam=1.0, standardization=False)
         data = staged(inputs, "toxicity_inputs").coalesce(tasks)
         others = [data.filter(F.col("fold") != fold) for fold in range(folds)] if kind != kinds[-1] else []
