@@ -5,6 +5,9 @@ the probabilities of the earlier kinds beside the words of the text.  While trai
 probabilities come from models that have not seen the row (out of fold), because a model's
 answers on its own training rows are more certain than on any later text.
 
+The examples say only whether a text is toxic, so the kinds are derived: the words that go most
+strongly with toxic texts of a language mark them, dealt in turn over the kinds.
+
 The models keep few words (their penalty drops the rest), so the fitted chain is a small table
 that every worker holds, and scoring reads each text once.
 """
@@ -26,12 +29,10 @@ from pyspark.sql import functions as F
 from skyforge.llm.contamination import words
 from skyforge.llm.staging import map_arrow, staged, table
 
-#: Kinds of insults, each with words that mark it in a text labelled toxic.
-KINDS = {
-    "stupidity": ("idiot", "moron", "stupid"),
-    "contempt": ("pathetic", "worthless", "loser", "clown"),
-    "disgust": ("disgusting", "scum", "trash"),
-}
+#: Derived kinds of toxic texts; each has marker words in every language.
+KINDS = ("kind_1", "kind_2", "kind_3")
+#: Least likelihood ratio (G) of a marker word: chance alone reaches it about once in 10,000 words.
+EVIDENCE = 15.0
 #: A later model learns one weight for each of these steps that an earlier probability passes.
 STEPS = (0.1, 0.3, 0.5, 0.7, 0.9)
 #: Beginnings of words, in bytes, that count as terms too: compounds and endings vary, stems do not.
@@ -68,6 +69,26 @@ def _step(kind: str, step: float) -> bytes:
     return f"{kind} > {step}".encode()  # no word has a space
 
 
+def marker_words(rows: DataFrame, kinds: tuple[str, ...] = KINDS, evidence: float = EVIDENCE) -> DataFrame:
+    """The marker words of each kind, as arrays, for each ``language`` of ``rows`` with ``terms`` and ``toxic``.
+
+    Words count by the likelihood ratio of their documents and the label within the language.
+    """
+    sizes = rows.groupBy("language").agg(F.count("*").alias("n"), F.sum("toxic").alias("t"))
+    words_only = rows.select("language", "toxic", F.explode("terms").alias("term")).filter(~F.endswith("term", F.lit("*")))
+    counts = words_only.groupBy("language", "term").agg(F.count("*").alias("c"), F.sum("toxic").alias("a")).filter("a >= 3")
+    met = counts.withColumnRenamed("language", "l").join(
+        F.broadcast(sizes), F.col("l").eqNullSafe(F.col("language"))).drop("l")
+    part = lambda seen, expected: F.expr(f"if({seen} > 0, ({seen}) * ln(({seen}) / ({expected})), 0)")
+    ratio = 2 * (part("a", "c * t / n") + part("c - a", "c * (n - t) / n")
+                 + part("t - a", "(n - c) * t / n") + part("n - t - c + a", "(n - c) * (n - t) / n"))
+    telling = met.filter("a * n > c * t").withColumn("ratio", ratio).filter(F.col("ratio") >= evidence)
+    ranked = telling.groupBy("language").agg(F.sort_array(F.collect_list(F.struct(
+        (-F.col("ratio")).alias("rank"), "term"))).alias("ranked"))
+    dealt = lambda k: F.transform(F.filter("ranked", lambda _, i: i % len(kinds) == k), lambda x: x["term"])
+    return ranked.select("language", *[dealt(k).alias(kind) for k, kind in enumerate(kinds)])
+
+
 def fit_chain(rows: DataFrame, kinds: list[str], folds: int = 2, penalty: float = 1.0, tasks: int = 3) -> Chain:
     """Learn the kinds in order from ``rows`` with ``terms``, ``fold`` (0 to folds - 1) and a 0/1 column for each kind.
 
@@ -109,8 +130,10 @@ def fit_chain(rows: DataFrame, kinds: list[str], folds: int = 2, penalty: float
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-             sample: int = 12_000, threshold: float = 0.5, folds: int = 2) -> DataFrame:
-    """``key``, a probability for each kind of insult and for toxicity as a whole, and ``toxic``, for every row.
+             sample: int = 12_000, threshold: float = 0.5, folds: int = 4, language: str | None = None) -> DataFrame:
+    """``key``, a probability for each derived kind and for toxicity as a whole, and ``toxic``, for every row.
+
+    ``language`` names the column whose values have marker words of their own; without it all texts share them.
 
     The chain is learned from about ``sample`` labelled documents at most, picked by a hash of
     their key; every document is scored.  NULL and empty texts are scored as texts without words.
@@ -122,20 +145,24 @@ def toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
     share = min(1.0, sample / max(1, known.count()))
     chosen = known.filter(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(share * 1_000_000)).dropDuplicates(["key"])
     narrow = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    marked = narrow.join(F.broadcast(chosen), "key")  # no more rows than the sample
-    targets = [(F.col("toxic") * F.arrays_overlap("terms", F.array(*map(F.lit, marks))).cast("double")).alias(kind)
-               for kind, marks in KINDS.items()]
+    spoken = (F.col(language) if language else F.lit(None)).cast("string").alias("language")
+    labelled = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), spoken).join(
+        F.broadcast(chosen), "key")  # no more rows than the sample
     fold = F.pmod(F.xxhash64("key", F.lit("fold")), F.lit(folds)).cast("int").alias("fold")
 
     def split(batches):
         for batch in batches:
             found = [[t.decode("utf-8", "replace") for t in terms(x.as_py())] for x in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("toxic"), pa.array(found, pa.list_(pa.string()))],
-                                             ["key", "toxic", "terms"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("key", "language", "toxic")),
+                                              pa.array(found, pa.list_(pa.string()))], ["key", "language", "toxic", "terms"])
 
     kind = docs.schema[key].dataType.simpleString()
-    split_rows = map_arrow(marked, split, f"key {kind}, toxic double, terms array<string>")
-    rows = staged(split_rows.select("terms", fold, *targets, "toxic"), "toxicity_examples")
+    split_rows = map_arrow(labelled, split, f"key {kind}, language string, toxic double, terms array<string>")
+    examples = staged(split_rows.select("language", "terms", fold, "toxic"), "toxicity_examples")
+    marks = F.broadcast(marker_words(examples).withColumnRenamed("language", "l"))
+    has = lambda name: F.coalesce(F.arrays_overlap("terms", marks[name]), F.lit(False)).cast("double")
+    rows = staged(examples.join(marks, F.col("language").eqNullSafe(F.col("l")), "left").select(
+        "terms", "fold", *[(F.col("toxic") * has(name)).alias(name) for name in KINDS], "toxic"), "toxicity_targets")
     chain = fit_chain(rows, [*KINDS, "toxic"], folds)
     shared = docs.sparkSession.sparkContext.broadcast((chain.kinds, chain.intercepts, chain.weights))
     names = [*(f"p_{k}" for k in KINDS), "toxicity"]
@@ -153,4 +180,4 @@ def toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
 
 def document_toxicity(spark, base_dir: str) -> DataFrame:
     """Toxicity of all ``documents``, learned from the labelled ones."""
-    return toxicity(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"))
+    return toxicity(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"), language="lang")
