@@ -1,7 +1,7 @@
 """Finds licence statements in texts with an ordered set of signatures.
 
-Each signature is a regular expression with a keyword; it runs only on texts that contain
-the keyword.  Exact signatures (an SPDX identifier, a licence's address) rank above titles,
+Each signature is a regular expression with a keyword that all its matches contain; it runs
+only on texts that contain the keyword.  Exact signatures (an SPDX identifier, a licence's address) rank above titles,
 and titles above loose mentions.  Where one detection lies inside another of higher rank, or
 inside a longer one of the same rank, only the outer one counts.
 """
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from skyforge.llm.matching import all_spans, given
 from skyforge.llm.staging import table
 
-#: SPDX identifier; keyword of the title; title; address (or nothing).  Titles are regular expressions in lower case.
+#: SPDX identifier; keyword of the title; title; address (or nothing).  Titles are regular expressions in lower case;
+#: a licence whose titles share no keyword has a line for each.
 LICENSES = r"""
 0BSD; bsd; (zero.clause|0-clause) bsd licen[cs]e; opensource.org/licenses/0bsd
 AFL-3.0; academic; academic free licen[cs]e,? (version |v\.? ?)?3(\.0)?; opensource.org/licenses/afl-3.0
@@ -29,7 +30,9 @@ Artistic-1.0; artistic; artistic licen[cs]e,? (version |v\.? ?)?1(\.0)?; opensou
 Artistic-2.0; artistic; artistic licen[cs]e,? (version |v\.? ?)?2(\.0)?; opensource.org/licenses/artistic-2.0
 BlueOak-1.0.0; blue oak; blue oak model licen[cs]e( 1(\.0)*)?; blueoakcouncil.org/license/1.0.0
 BSD-1-Clause; bsd; (1|one).clause bsd licen[cs]e; opensource.org/license/bsd-1-clause
-BSD-2-Clause; bsd; (2.clause|two.clause|simplified|freebsd) (bsd )?licen[cs]e; opensource.org/licenses/bsd-2-clause
+BSD-2-Clause; clause; (?<![a-z])(2|two).clause (bsd )?licen[cs]e; opensource.org/licenses/bsd-2-clause
+BSD-2-Clause; simplified; (?<![a-z])simplified (bsd )?licen[cs]e; opensource.org/licenses/bsd-2-clause
+BSD-2-Clause; freebsd; (?<![a-z])freebsd (bsd )?licen[cs]e; opensource.org/licenses/bsd-2-clause
 BSD-3-Clause; bsd; (3.clause|three.clause|new|modified|revised) bsd licen[cs]e; opensource.org/licenses/bsd-3-clause
 BSD-4-Clause; bsd; (4.clause|four.clause|original) bsd licen[cs]e; spdx.org/licenses/bsd-4-clause
 BSL-1.0; boost; boost software licen[cs]e,? ?-? ?(version |v\.? ?)?1(\.0)?; boost.org/license_1_0
@@ -63,7 +66,8 @@ LGPL-2.0; library general; (gnu )?library general public licen[cs]e,? (as publis
 LGPL-2.1; lesser; (gnu )?lesser general public licen[cs]e,? (as published [^.]{0,80})?(version |v\.? ?)?2\.1; gnu.org/licenses/old-licenses/lgpl-2.1
 LGPL-3.0; lesser; (gnu )?lesser general public licen[cs]e,? (as published [^.]{0,80})?(version |v\.? ?)?3(\.0)?; gnu.org/licenses/lgpl-3.0
 LPPL-1.3c; latex; latex project public licen[cs]e,? (version |v\.? ?)?1\.3c?; latex-project.org/lppl
-MIT; mit; (the )?(mit|expat) licen[cs]e; opensource.org/licenses/mit
+MIT; mit; (the )?mit licen[cs]e; opensource.org/licenses/mit
+MIT; expat; (?<![a-z])(the )?expat licen[cs]e; opensource.org/licenses/mit
 MIT-0; no attribution; mit no attribution( licen[cs]e)?; opensource.org/licenses/mit-0
 MPL-1.0; mozilla; mozilla public licen[cs]e,? (version |v\.? ?)?1\.0; opensource.org/licenses/mpl-1.0
 MPL-1.1; mozilla; mozilla public licen[cs]e,? (version |v\.? ?)?1\.1; mozilla.org/mpl/1.1
@@ -105,10 +109,10 @@ PHRASES = (
     ("permissive", "warrant", r"provided [\"'“]?as is[\"'”]?,? without (express or implied )?warrant(y|ies)"),
     ("public-domain", "public domain", r"(released|placed|dedicated)( in)?to the public domain"),
     ("proprietary", "confidential", r"confidential and proprietary( information)?"),
-    ("proprietary", "unauthorized", r"unauthori[sz]ed (copying|use|distribution|reproduction)[^.]{0,60} prohibited"),
+    ("proprietary", "unauthori", r"unauthori[sz]ed (copying|use|distribution|reproduction)[^.]{0,60} prohibited"),
     ("proprietary", "written permission", r"without (the )?(prior|express) written permission"),
     ("notice", "copyright", r"copyright (\(c\)|©)? ?(19|20)[0-9][0-9]"),
-    ("notice", "licen", r"(licen[cs]ed|released|distributed) under"),
+    ("notice", "under", r"(licen[cs]ed|released|distributed) under"),
 )
 EXACT, TITLE, LOOSE = 3, 2, 1
 CONFIDENCE = {EXACT: 1.0, TITLE: 0.9, LOOSE: 0.5}
@@ -118,7 +122,9 @@ WORD_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights r
 NO_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Every detection contains one of these; a text without them has none.
 ANCHORS = ("licen", "copyright", "spdx", "://", "public", "warrant", "permission", "redistribution", "confidential",
-           "unauthori", "attribution", "cc", "reserved")
+           "unauthori", "attribution", "cc", "reserved", "under")
+#: What may not follow an identifier; a full stop may, if it ends the sentence.
+IDENTIFIER_END = r"(?![\w-]|\.\w)"
 
 
 def signatures() -> list[tuple[str, int, str, str]]:
@@ -126,9 +132,10 @@ def signatures() -> list[tuple[str, int, str, str]]:
     out = []
     for line in LICENSES.strip().split("\n"):
         label, keyword, title, address = (part.strip() for part in line.split(";"))
-        out += [(label, EXACT, "spdx", rf"spdx-licen[cs]e-identifier:\s*{re.escape(label.lower())}(-only|-or-later)?(?![\w.-])"),
+        out += [(label, EXACT, "spdx", rf"spdx-licen[cs]e-identifier:\s*{re.escape(label.lower())}(-only|-or-later)?{IDENTIFIER_END}"),
                 (label, EXACT, "://", rf"://(www\.)?{re.escape(address)}"), (label, TITLE, keyword, rf"{'(?<![a-z])' * (len(keyword) < 5)}{title}(?![\w]|\.[0-9])"),
-                (label, TITLE, label.lower(), rf"(licen[cs]ed?|under)( the| a)?:? {re.escape(label.lower())}(?![\w.-])")]
+                *[(label, TITLE, label.lower(), rf"{lead}( the| a)?:? {re.escape(label.lower())}{IDENTIFIER_END}")
+                  for lead in ("licen[cs]ed?", "under")]]
     for kind, spelled in COMMONS.items():
         for version in COMMONS_VERSIONS:
             label, at = f"CC-{kind}-{version}", re.escape(version)
@@ -137,14 +144,14 @@ def signatures() -> list[tuple[str, int, str, str]]:
                     (label, EXACT, "://", rf"://(www\.)?creativecommons\.org/licenses/{kind.lower()}/{at}"),
                     (label, TITLE, "cc", rf"cc[- ]{short}[- ]{at}(?![0-9])"),
                     (label, TITLE, "attribution", rf"attribution[- ]{spelled}{'[- ]' if spelled else ''}{at}(?![0-9])")]
-    return out + [(label, LOOSE, keyword, pattern) for label, keyword, pattern in PHRASES]
+    return list(dict.fromkeys(out)) + [(label, LOOSE, keyword, pattern) for label, keyword, pattern in PHRASES]
 
 
 def _rules() -> Column:
-    """The signatures, grouped by the anchor that their keyword contains (else ``licen``)."""
+    """The signatures, grouped by an anchor that all their matches contain: in the keyword, or else ``under`` or ``licen``."""
     groups: dict[str, list[Column]] = {anchor: [] for anchor in ANCHORS}
     for label, rank, keyword, pattern in signatures():
-        anchor = next((a for a in ANCHORS if a in keyword), ANCHORS[0])
+        anchor = next((a for a in ANCHORS if a in keyword), "under" if pattern.startswith("under") else "licen")
         groups[anchor].append(F.struct(F.lit(label).alias("label"), F.lit(rank).alias("rank"),
                                        F.lit(keyword).alias("keyword"), F.lit(pattern).alias("pattern")))
     return F.array(*[F.struct(F.lit(anchor).alias("anchor"), F.array(*rules).alias("rules"))
