@@ -2,8 +2,8 @@
 
 Every text is measured (symbols, repeated lines, repeated phrases, word length).  Each
 measure is summarised by a quantile sketch per language and source; sketches merge, so
-a small group borrows the sketch of its language, and a small language that of the whole
-corpus.  A document fails if it lies far outside the usual spread of its group.
+the limits of a group lean on those of its language, and these on those of the whole
+corpus, the more the fewer documents it has.  A document fails if it lies far outside the usual spread of its group.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ RULES = (
     Rule("repeated_word_share", 0.4),
     Rule("mean_word_length", 2.5, both_sides=True),
 )
-#: Documents a group needs for limits of its own.
-GROUP_ROWS = 500
+#: Documents of a group that weigh as much as all others of its language.
+PRIOR_ROWS = 25
 #: White space besides the space itself.
 BLANKS = "\t\n\x0b\x0c\r"
 
@@ -97,9 +97,11 @@ def _with_measures(counts: DataFrame) -> DataFrame:
 
 
 def adaptive_limits(measures: DataFrame, by: tuple[str, str], rules: tuple[Rule, ...] = RULES,
-                    group_rows: int = GROUP_ROWS) -> DataFrame:
+                    prior_rows: float = PRIOR_ROWS) -> DataFrame:
     """``lowest_<measure>`` and ``highest_<measure>`` for each pair of ``by`` values (language, source).
 
+    Limits from the pair's own n documents weigh n / (n + ``prior_rows``), those of its language the rest; the
+    language's own are blended with those of all documents alike.
     Documents without words do not count.  NULL languages and sources form groups like any other.
     """
     names = [r.measure for r in rules]
@@ -111,21 +113,25 @@ def adaptive_limits(measures: DataFrame, by: tuple[str, str], rules: tuple[Rule,
     wide = (level(groups, "narrow").withColumnRenamed(outer, "o").withColumnRenamed(inner, "i")
             .join(level(merged(groups.groupBy(outer)), "wider"), F.col("o").eqNullSafe(F.col(outer))).drop(outer)
             .join(level(merged(groups), "all"), F.lit(True)))
-    enough = lambda name: F.when(F.col(name)["n"] >= group_rows, F.col(name))
-    chosen = wide.select("o", "i", F.coalesce(enough("narrow"), enough("wider"), F.col("all")).alias("sketch"))
-
-    def limits(rule: Rule) -> list[Column]:
-        q = [F.kll_sketch_get_quantile_double(F.col("sketch")[rule.measure], F.lit(x)) for x in (0.25, 0.5, 0.75)]
+    def limits(level: str, rule: Rule) -> tuple[Column, Column]:
+        q = [F.kll_sketch_get_quantile_double(F.col(level)[rule.measure], F.lit(x)) for x in (0.25, 0.5, 0.75)]
         reach = F.greatest(F.lit(rule.slack), F.lit(rule.spreads) * (q[2] - q[0]))
-        low = q[1] - reach if rule.both_sides else F.lit(float("-inf"))
-        return [low.alias(f"lowest_{rule.measure}"), (q[1] + reach).alias(f"highest_{rule.measure}")]
+        return q[1] - reach if rule.both_sides else F.lit(float("-inf")), q[1] + reach
+
+    def blended(rule: Rule) -> list[Column]:
+        ends = limits("all", rule)
+        for level in ("wider", "narrow"):
+            n = F.col(level)["n"]
+            own = n / (n + F.lit(prior_rows))
+            ends = [F.when(n > 0, own * mine + (1 - own) * others).otherwise(others)
+                    for mine, others in zip(limits(level, rule), ends)]
+        return [ends[0].alias(f"lowest_{rule.measure}"), ends[1].alias(f"highest_{rule.measure}")]
 
-    usable = chosen.filter(F.col("sketch")["n"] > 0)
-    return usable.select("o", "i", *[c for rule in rules for c in limits(rule)])
+    return wide.filter(F.col("all")["n"] > 0).select("o", "i", *[c for rule in rules for c in blended(rule)])
 
 
 def judged(docs: DataFrame, text: str = "text", language: str = "lang", source: str = "source",
-           carry: list[str] | None = None, rules: tuple[Rule, ...] = RULES, group_rows: int = GROUP_ROWS) -> DataFrame:
+           carry: list[str] | None = None, rules: tuple[Rule, ...] = RULES, prior_rows: float = PRIOR_ROWS) -> DataFrame:
     """The counts of :func:`measured` with ``base_failed`` and ``kept`` for each row of ``docs``.
 
     ``base_failed``: fewer than 50 words, or over half of the words in repeated phrases.
@@ -137,7 +143,7 @@ def judged(docs: DataFrame, text: str = "text", language: str = "lang", source:
     measures = staged(_with_measures(counts), "text_measures")
     keyed = measures.select("*", F.col("row.__group.o").alias("language"), F.col("row.__group.i").alias("source"))
     # as a written table its size is known: Spark broadcasts it if it is small, and else splits crowded groups
-    limits = staged(adaptive_limits(keyed, ("language", "source"), rules, group_rows), "quality_limits")
+    limits = staged(adaptive_limits(keyed, ("language", "source"), rules, prior_rows), "quality_limits")
     inside = F.lit(True)
     for rule in rules:
         inside = inside & F.coalesce(F.col(rule.measure).between(
