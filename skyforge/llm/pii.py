@@ -55,6 +55,10 @@ PROPOSED = (
 CONTEXT = (r"token|secret|password|passwd|api.?key|access.?key|credential|bearer", r"phone|tel\b|call|mobile|fax|whatsapp",
            r"account|iban|passport|ssn|social security|tax id|card", r"commit|sha|md5|version|isbn|order|total|page|build|date")
 CONTEXT_CHARS = 24
+#: Any value of six or more characters directly after a word that names it: passwords and document numbers have no format.
+_named = lambda words: (rf"""(?i)(?<=[\s:="'])(?<=(?:{words})(?:["']?\s?[:=]\s?["']?|\s))"""
+                        r"""(?![:="'])[^\s"'<>]{5,}[^\s"'<>.,;:?)\]}]""")
+NAMED = (("credential", _named(CONTEXT[0])), ("document", _named(f"(?<![a-z])(?:{CONTEXT[2]})")))
 
 
 def _features(before: Column, found: Column) -> Column:
@@ -67,8 +71,11 @@ def _features(before: Column, found: Column) -> Column:
         before.rlike("[=:]\\s?[\"']?$").cast("int"), *flags)])
 
 
-def examples(spark: SparkSession, rows: int = 6000) -> DataFrame:
-    """Generated sentences' spans: ``kind, before, found, label``.  All values are random digits and letters."""
+def examples(spark: SparkSession, rows: int = 6000, named: bool = False) -> DataFrame:
+    """Generated sentences' spans: ``kind, before, found, label``.  All values are random digits and letters.
+
+    ``named`` asks for values after a word that names them, otherwise for spans with a format.
+    """
     noise = F.sha2(F.concat(F.lit("example"), F.col("id").cast("string")), 512)
     digits = F.regexp_replace(noise, "[a-f]", "")
     part = lambda start, n: F.substring(digits, start, n)
@@ -86,6 +93,26 @@ def examples(spark: SparkSession, rows: int = 6000) -> DataFrame:
         ("number", "a total of ", part(1, 9), 0), ("number", "isbn ", F.concat(F.lit("978-"), dashed(1, 2, 5)), 0),
         ("number", "it was about ", F.concat(part(1, 1), F.lit("."), part(2, 9)), 0), ("number", "and then ", part(1, 8), 0),
     ]
+    lower = F.translate(noise, "0123456789", "ghijklmnop")
+    some = lambda least: F.substr(lower, F.lit(9), (F.pmod(F.xxhash64("id"), F.lit(9)) + least).cast("int"))
+    joined = lambda *parts: F.concat(*[F.lit(x) if isinstance(x, str) else x for x in parts])
+    capital = lambda start, n: F.upper(F.substring(lower, start, n))
+    words = [(kind, before, found, 0) for kind, names in (
+        ("credential", ("password ", "password: ", "the token ", "secret ")), ("document", ("account ", "passport ", "card: ")))
+        for before in names for found in (some(6), joined(capital(1, 1), some(5)), joined(some(4), "-", F.substring(lower, 30, 5)))]
+    values = [
+        ("credential", "password: ", joined(capital(1, 1), some(4), part(1, 4)), 1),
+        ("credential", "password ", joined(some(4), part(1, 2)), 1), ("credential", "passwd=", joined(some(4), part(1, 3), "!"), 1),
+        ("credential", "api_key=", joined(capital(1, 8), capital(20, 8)), 1), ("credential", "token: ", some(18), 1),
+        ("credential", 'secret = "', joined(capital(1, 3), some(3), capital(30, 3)), 1),
+        ("credential", "token ", joined("https://", some(4), ".org/", F.substring(lower, 30, 5)), 0),
+        ("document", "passport ", joined(capital(1, 1), part(1, 2), capital(3, 1), part(3, 2), capital(5, 1), part(5, 2)), 1),
+        ("document", "passport: ", joined(capital(1, 1), part(1, 8)), 1), ("document", "account ", part(1, 6), 1),
+        ("document", "tax id ", joined(part(1, 3), capital(1, 2), part(4, 4)), 1),
+        ("document", "account ", joined("https://", some(4), ".org/", F.substring(lower, 30, 5)), 0),
+        ("document", "account ", joined("2021-", dashed(2, 2)), 0),
+    ]
+    made = words + values * 2 if named else made
     cases = F.array(*[F.struct(F.lit(kind).alias("kind"), F.lit(before).alias("before"), found.alias("found"),
                                F.lit(float(label)).alias("label")) for kind, before, found, label in made])
     return spark.range(rows).select("id", F.get(cases, (F.col("id") % len(made)).cast("int")).alias("x")).select("id", "x.*")
@@ -112,14 +139,15 @@ def _as_column(tree: tuple | float, features: Column) -> Column:
 _fitted: dict[str, tuple[list, dict[str, float]]] = {}
 
 
-def fitted_trees(spark: SparkSession, rows: int = 6000, precision: float = 0.98) -> tuple[list, dict[str, float]]:
+def fitted_trees(spark: SparkSession, rows: int = 6000, precision: float = 0.98,
+                 named: bool = False) -> tuple[list, dict[str, float]]:
     """Weighted trees and each kind's threshold, learned once per application from ``rows`` generated examples."""
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.functions import array_to_vector
 
-    name = f"{spark.sparkContext.applicationId}/{rows}/{precision}"
+    name = f"{spark.sparkContext.applicationId}/{rows}/{precision}/{named}"
     if name not in _fitted:
-        data = examples(spark, rows).select("id", "kind", "label", _features(F.col("before"), F.col("found")).alias("x"))
+        data = examples(spark, rows, named).select("id", "kind", "label", _features(F.col("before"), F.col("found")).alias("x"))
         data = data.withColumn("features", array_to_vector("x")).coalesce(1).cache()
         held = F.pmod(F.xxhash64("id"), F.lit(3)) == 0
         model = GBTClassifier(maxIter=12, maxDepth=3, seed=7).fit(data.filter(~held))
@@ -148,9 +176,10 @@ def personal_data(docs: DataFrame, text: str = "text", carry: list[str] | None =
 
     Spans have ``kind, start, end`` in characters, the end exclusive.  ``checked`` holds all that
     passes a format check, by kind in the order of ``CHECKED``, then by place; different kinds may overlap.
-    ``judged`` holds what the trees accept and does not touch a checked span.  NULL texts have none.
+    ``judged`` holds what the trees accept and does not touch a checked span; values that only the word before
+    them names come last and touch no other span.  NULL texts have none.
     """
-    trees, limits = fitted_trees(docs.sparkSession)
+    by_format, by_name = fitted_trees(docs.sparkSession), fitted_trees(docs.sparkSession, named=True)
     row = F.struct(*[F.col(f"`{c}`") for c in carry]) if carry else F.struct("*")
     nothing = F.expr(f"cast(array() as array<{SPAN}>)")
     span = lambda kind, s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
@@ -160,7 +189,9 @@ def personal_data(docs: DataFrame, text: str = "text", carry: list[str] | None =
         spans = F.transform(F.filter(all_spans(value, F.lit(pattern)), lambda s: valid(s["found"])), lambda s: span(kind, s))
         return F.when(F.contains(value, F.lit(hint)), spans).otherwise(nothing)
 
-    def judged(kind: str, pattern: str) -> Column:
+    def judged(kind: str, pattern: str, fitted: tuple[list, dict[str, float]]) -> Column:
+        trees, limits = fitted
+
         def accepted(s: Column) -> Column:
             first = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
             before = F.substr(value, (first + 1).cast("int"), (s["start"] - first).cast("int"))
@@ -169,12 +200,16 @@ def personal_data(docs: DataFrame, text: str = "text", carry: list[str] | None =
         return F.transform(F.filter(all_spans(value, F.lit(pattern)), accepted), lambda s: span(kind, s))
 
     hinted = value.rlike("[0-9]") | F.contains(value, F.lit("@"))  # without either there is nothing to find
+    introduced = value.rlike(f"(?i){CONTEXT[0]}|{CONTEXT[2]}")
     texts = docs.select(row.alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     found = texts.select("row", "text", F.when(hinted, F.concat(*[checked(*c) for c in CHECKED])).otherwise(
-        nothing).alias("checked"), F.when(hinted, F.concat(*[judged(*c) for c in PROPOSED])).otherwise(
-        nothing).alias("proposed"))
-    apart = lambda s: ~F.exists("checked", lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"]))
-    return found.select("row", "checked", F.filter("proposed", apart).alias("judged"))
+        nothing).alias("checked"), F.when(hinted, F.concat(*[judged(*c, by_format) for c in PROPOSED])).otherwise(
+        nothing).alias("proposed"), F.when(introduced, F.concat(*[judged(*c, by_name) for c in NAMED])).otherwise(
+        nothing).alias("named"))
+    apart = lambda spans: lambda s: ~F.exists(spans, lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"]))
+    kept = found.select("row", "checked", "named", F.filter("proposed", apart("checked")).alias("judged"))
+    return kept.select("row", "checked", F.concat("judged", F.filter(
+        F.filter("named", apart("checked")), apart("judged"))).alias("judged"))
 
 
 def redacted(docs: DataFrame, text: str = "text") -> DataFrame:
