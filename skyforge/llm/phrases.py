@@ -28,6 +28,8 @@ FILTER_BITS = 26
 #: Scores are whole millionths; the search goes down by eighths of a power of two.
 TOP_SCORE = 1_000_000
 STEPS = 8
+#: Places by which the hash of each further word is shifted before all are combined.
+SHIFT = 20
 
 _PLAIN = bytes.maketrans(PIECE_ENDS + b"\t" + bytes(range(65, 91)), b"\n" * len(PIECE_ENDS) + b" " + bytes(range(97, 123)))
 
@@ -36,8 +38,9 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
     """Texts of one language at a time, some megabytes each."""
     by_language: dict[str, list[bytes]] = {}
     sizes: dict[str, int] = {}
-    for language, text in zip(*(column.to_pylist() for column in batch.columns)):
-        by_language.setdefault(language, []).append(text.encode())
+    for language, text in zip(*batch.columns):
+        language, text = language.as_py(), text.as_py().encode()
+        by_language.setdefault(language, []).append(text)
         sizes[language] = sizes.get(language, 0) + len(text)
         if sizes[language] >= SLICE_BYTES:
             yield language, by_language.pop(language)
@@ -61,33 +64,40 @@ def _hashes(language: str, words: pa.Array) -> np.ndarray:
     return np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words.to_pylist()), np.uint64, len(words))
 
 
+def _mixed(hashes: list[np.ndarray]) -> np.ndarray:
+    """One hash for each sequence of words, from the hashes of its words."""
+    mixed = hashes[0]
+    for i, more in enumerate(hashes[1:], 1):
+        mixed = mixed ^ (more >> np.uint64(SHIFT * i))
+    return mixed
+
+
 class Filter:
-    """A fixed number of bits that says of most words or word pairs whether they belong to a table.
+    """A fixed number of bits that says of most word sequences whether their hash is in a table.
 
-    Pairs that do not belong may pass now and then, which costs work but never changes a count.
+    One that is not may pass now and then, which costs work but never changes a count.
     """
 
-    SHIFT = 20
-
-    def __init__(self, members: DataFrame, words: list[str]):
-        first = F.xxhash64("lang", words[0])
-        mixed = first if len(words) == 1 else first.bitwiseXOR(F.shiftrightunsigned(F.xxhash64("lang", words[1]), self.SHIFT))
-        bit = mixed.bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    def __init__(self, hashes: DataFrame):
+        bit = F.col(hashes.columns[0]).bitwiseAND(F.lit((1 << FILTER_BITS) - 1)) + 1
         # Spark numbers bits from 1 and keeps 32,768 of them in each part, also numbered from 1
-        parts = members.select((bit + 1).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
+        parts = hashes.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
             F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
         whole = bytearray((1 << FILTER_BITS) // 8)
         for part in parts:
             whole[(part["part"] - 1) << 12: part["part"] << 12] = part["bits"]
-        self.bits = members.sparkSession.sparkContext.broadcast(bytes(whole))
+        self.bits = hashes.sparkSession.sparkContext.broadcast(bytes(whole))
 
-    def has(self, first: np.ndarray, second: np.ndarray | None = None) -> np.ndarray:
+    def has(self, *hashes: np.ndarray) -> np.ndarray:
+        place = (_mixed(hashes) & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
         bits = np.frombuffer(self.bits.value, np.uint8)
-        mixed = first if second is None else first ^ (second >> np.uint64(self.SHIFT))
-        place = (mixed & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
         return (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
 
 
+def _pair_filter(pairs: DataFrame) -> Filter:
+    return Filter(pairs.select(F.xxhash64("lang", "w1").bitwiseXOR(F.shiftrightunsigned(F.xxhash64("lang", "w2"), SHIFT))))
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """``lang, w1, n`` of every word of ``texts`` (lang, text)."""
 
@@ -102,20 +112,36 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return map_arrow(texts, count, "lang string, w1 string, n bigint").groupBy("lang", "w1").agg(F.sum("n").alias("n"))
 
 
-def phrase_counts(texts: DataFrame, length: int, wanted) -> DataFrame:
-    """``lang, w1, .., n`` of the phrases of 2 or 3 words for which ``wanted`` (hashes of each word) is true."""
+def phrase_counts(texts: DataFrame, length: int, wanted, least: int) -> DataFrame:
+    """``lang, w1, .., n`` of the phrases of 2 or 3 words that occur ``least`` times, where ``wanted`` is true.
+
+    ``wanted`` takes the hashes of each word.  Most sequences are rare, so they are first counted by hash
+    alone; only those that may be frequent are then written out and counted exactly.
+    """
     names = [f"w{i + 1}" for i in range(length)]
 
+    def places(batch, wanted):
+        for language, own in _slices(batch):
+            words, codes, pieces = _words(own)
+            hashes = _hashes(language, words)
+            last = max(len(codes) - length + 1, 0)
+            at = np.flatnonzero(pieces[:last] == pieces[length - 1:])
+            parts = [hashes[codes[at + i]] for i in range(length)]
+            kept = wanted(*parts)
+            yield language, words, codes, at[kept], [part[kept] for part in parts]
+
+    def count_hashes(batches):
+        for batch in batches:
+            for *_, parts in places(batch, wanted):
+                hashed, n = np.unique(_mixed(parts), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(hashed.view(np.int64)), pa.array(n, pa.int64())], ["hash", "n"])
+
+    hashed = map_arrow(texts, count_hashes, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
+    frequent = Filter(hashed.filter(F.col("n") >= least).select("hash"))
+
     def count(batches):
         for batch in batches:
-            for language, texts in _slices(batch):
-                words, codes, pieces = _words(texts)
-                if len(codes) < length:
-                    continue
-                hashes = _hashes(language, words)
-                last = len(codes) - length + 1
-                at = np.flatnonzero(pieces[:last] == pieces[length - 1:])
-                at = at[wanted(*[hashes[codes[at + i]] for i in range(length)])]
+            for language, words, codes, at, _ in places(batch, lambda *parts: wanted(*parts) & frequent.has(*parts)):
                 key = codes[at]
                 for i in range(1, length):
                     if i > 1:
@@ -128,7 +154,8 @@ def phrase_counts(texts: DataFrame, length: int, wanted) -> DataFrame:
                     + [pa.array(n, pa.int64())], ["lang", *names, "n"])
 
     fields = ", ".join(f"{name} string" for name in names)
-    return map_arrow(texts, count, f"lang string, {fields}, n bigint").groupBy("lang", *names).agg(F.sum("n").alias("n"))
+    counted = map_arrow(texts, count, f"lang string, {fields}, n bigint").groupBy("lang", *names).agg(F.sum("n").alias("n"))
+    return counted.filter(F.col("n") >= least)
 
 
 def score(together: str, first: str, rest: str) -> Column:
@@ -138,9 +165,9 @@ def score(together: str, first: str, rest: str) -> Column:
 
 
 def _scored_pairs(words: DataFrame, texts: DataFrame, least: int) -> DataFrame:
-    """Phrases of two frequent words with the counts of both, their score, and the step it lies on."""
-    frequent = Filter(words, ["w1"])
-    counted = phrase_counts(texts, 2, lambda x, y: frequent.has(x) & frequent.has(y)).filter(F.col("n") >= least)
+    """Phrases of two frequent words with the counts of both, and their score."""
+    frequent = Filter(words.select(F.xxhash64("lang", "w1")))
+    counted = phrase_counts(texts, 2, lambda x, y: frequent.has(x) & frequent.has(y), least)
     first = words.select("lang", "w1", F.col("n").alias("n1"))
     second = words.select("lang", F.col("w1").alias("w2"), F.col("n").alias("n2"))
     joined = counted.join(first, ["lang", "w1"]).join(second, ["lang", "w2"])
@@ -153,14 +180,15 @@ def _phrases_reaching(texts: DataFrame, pairs: DataFrame, least: int) -> DataFra
     A phrase of three words scores at most n(first two) / n(first), and at most n(last two) / n(last).
     """
     bound = lambda one: F.expr(f"{TOP_SCORE} * n div {one}")
-    grows = Filter(pairs.filter(bound("n1") >= F.col("floor")), ["w1", "w2"])
-    ends = Filter(pairs.filter(bound("n2") >= F.col("floor")), ["w1", "w2"])
+    grows = _pair_filter(pairs.filter(bound("n1") >= F.col("floor")))
+    ends = _pair_filter(pairs.filter(bound("n2") >= F.col("floor")))
     reaching = pairs.filter("score >= floor")
-    judged = Filter(reaching, ["w1", "w2"])  # whether these survive depends on the phrases around them
-    triples = phrase_counts(texts, 3, lambda x, y, z: grows.has(x, y) & ends.has(y, z) | judged.has(x, y) | judged.has(y, z))
+    judged = _pair_filter(reaching)  # whether these survive depends on the phrases around them
+    triples = phrase_counts(
+        texts, 3, lambda x, y, z: grows.has(x, y) & ends.has(y, z) | judged.has(x, y) | judged.has(y, z), least)
     head = pairs.select("lang", "w1", "w2", F.col("n").alias("n12"), "n1", "floor")
     tail = pairs.select("lang", F.col("w1").alias("w2"), F.col("w2").alias("w3"), F.col("n").alias("n23"), F.col("n2").alias("n3"))
-    triples = staged(triples.filter(F.col("n") >= least).join(head, ["lang", "w1", "w2"]).join(tail, ["lang", "w2", "w3"]),
+    triples = staged(triples.join(head, ["lang", "w1", "w2"]).join(tail, ["lang", "w2", "w3"]),
                      "phrases_of_three")
     around = triples.select("lang", "w1", "w2", "n").unionByName(
         triples.select("lang", F.col("w2").alias("w1"), F.col("w3").alias("w2"), "n")).groupBy("lang", "w1", "w2").agg(
