@@ -68,6 +68,10 @@ class Standardizer:
         scaled = F.when(src.isNotNull(), F.array(*parts)) if parts else src
         return df.withColumn(output, scaled)
 
+    def as_metadata(self) -> dict:
+        """The statistics as text, which keeps every digit, and infinities too."""
+        return {"means": [repr(m) for m in self.means], "stddevs": [repr(s) for s in self.stddevs], "n": self.n}
+
     def as_rows(self, names: list[str] | None = None) -> list[tuple]:
         names = names or [f"f{i}" for i in range(len(self.means))]
         return [(n, i + 1, m, s) for i, (n, m, s) in enumerate(zip(names, self.means, self.stddevs))]
@@ -100,6 +104,28 @@ def fit_standardizer(df: DataFrame, input: str = "features", where: Column | Non
     return Standardizer(tuple(row[f"m{i}"] for i in range(d)), tuple(row[f"s{i}"] for i in range(d)), row["n"])
 
 
+@dataclass(frozen=True)
+class Preparation:
+    """How raw measures became features: which ones, in which order, and their scaling."""
+
+    names: tuple
+    scaling: Standardizer
+
+    @classmethod
+    def of(cls, feature_table: DataFrame) -> Preparation | None:
+        """The preparation recorded with a feature table; None if it has none."""
+        meta = feature_table.schema["features"].metadata
+        if "means" not in meta:
+            return None
+        read = lambda values: tuple(None if v == "None" else float(v) for v in values)
+        return cls(tuple(meta["feature_names"]), Standardizer(read(meta["means"]), read(meta["stddevs"]), meta["n"]))
+
+    def apply(self, raw: DataFrame, output: str = "features") -> DataFrame:
+        """Add the feature array of each row of ``raw``, from its columns of measures."""
+        values = F.array(*[col(n).cast("double") for n in self.names])
+        return self.scaling.transform(raw.withColumn(output, values), output, output)
+
+
 def standardize(df: DataFrame, input: str = "features", output: str = "features",
                 where: Column | None = None, width: int | None = None) -> tuple[DataFrame, Standardizer]:
     """Fit a :class:`Standardizer` (optionally on the rows matching ``where``) and apply it."""

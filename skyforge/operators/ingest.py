@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyforge import catalog
-from skyforge.sources.workspace import ensure_checkpoint_dir
 
 # Fields of a data line: (name in the file, output column, type).
 INTEGER_FIELDS = [("objid", "obj_id", "bigint"), ("field_id", "field_id", "bigint"), ("plate", "plate", "int"),
@@ -97,15 +96,16 @@ def file_report(classified: DataFrame) -> DataFrame:
     return out.withColumn("reject_share", F.try_divide(F.col("n_rejected"), checked).cast("double"))
 
 
-def ingest(lines: DataFrame, typed_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
-    """Parse lines once, write the typed table and, next to it, the quarantine table.
+def ingest(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse lines once and write them once; returns the typed table and the quarantine table.
 
-    The classified lines are checkpointed to the shared folder so both outputs
-    come from one parse and a lost executor does not re-run it.
+    The accepted rows lie in ``<path>/kind=accepted`` and the rejected lines next to them in
+    ``<path>/kind=rejected``; header and empty lines are not kept.
     """
-    ensure_checkpoint_dir(lines.sparkSession)
-    classified = classify_lines(lines).checkpoint(eager=True)
-    accepted_rows(classified).write.mode("overwrite").parquet(typed_path)
-    rejected_lines(classified).write.mode("overwrite").parquet(quarantine_path)
-    spark = lines.sparkSession
-    return spark.read.parquet(typed_path), spark.read.parquet(quarantine_path)
+    classified = classify_lines(lines)
+    kept = F.when(F.col("kind") == "rejected", F.col("line")).alias("line")
+    written = classified.filter(F.col("kind").isin("accepted", "rejected")).select(
+        "file_name", "line_no", *TYPED_COLUMNS, kept, "reason", "kind")
+    written.write.mode("overwrite").partitionBy("kind").parquet(path)
+    stored = lines.sparkSession.read.schema(written.schema).parquet(path)
+    return accepted_rows(stored), rejected_lines(stored)

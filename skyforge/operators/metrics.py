@@ -53,17 +53,21 @@ def auc(df: DataFrame, by=(), score: str = "score", label: str = "label") -> Dat
     missing).
     """
     df, by, extra = _ensure_group(df, by)
-    counts = score_counts(df, by, score, label)
-    cum = _with_totals(counts, by)
-    # positives strictly above this score = running positives minus this score's
-    above = F.col("cum_pos") - F.col("pos")
-    pairs = F.col("neg") * (above + F.col("pos") * F.lit(0.5))
-    agg = cum.groupBy(*by).agg(F.sum(pairs).alias("__pairs"), F.first("P").alias("n_positive"),
-                               F.first("N").alias("n_negative"))
+    return auc_of_counts(score_counts(df, by, score, label), by).drop(*extra)
+
+
+def auc_of_counts(counts: DataFrame, by: list[str]) -> DataFrame:
+    """:func:`auc` from a table of :func:`score_counts`; NaN ranks above every number."""
+    cum = running_sums(counts, by, "score", ["pos", "neg"])
+    # negatives strictly below this score = running negatives minus this score's
+    below = F.col("cum_neg") - F.col("neg")
+    pairs = F.col("pos") * (below + F.col("neg") * F.lit(0.5))
+    agg = cum.groupBy(*by).agg(F.sum(pairs).alias("__pairs"), F.first("total_pos").alias("n_positive"),
+                               F.first("total_neg").alias("n_negative"))
     n_rows = (F.col("n_positive") + F.col("n_negative"))
     value = F.when((F.col("n_positive") > 0) & (F.col("n_negative") > 0),
                    F.col("__pairs") / (F.col("n_positive").cast("double") * F.col("n_negative")))
-    return agg.select(*by, n_rows.alias("n_rows"), "n_positive", "n_negative", value.alias("auc")).drop(*extra)
+    return agg.select(*by, n_rows.alias("n_rows"), "n_positive", "n_negative", value.alias("auc"))
 
 
 def roc_curve(df: DataFrame, by=(), score: str = "score", label: str = "label") -> DataFrame:

@@ -384,7 +384,7 @@ def preprocess(raw: DataFrame, prune: bool = False, threshold: float = PRUNE_THR
             tables.write_table(decisions, f"{report_dir}/pruning")
         tables.write_table(scaler.to_frame(raw.sparkSession, names), f"{report_dir}/scaler")
     if output_path:
-        tables.write_features(scaled, output_path, names)
+        tables.write_features(scaled, output_path, names, scaler.as_metadata())
         scaled = raw.sparkSession.read.parquet(output_path)
     return Preprocessed(scaled, names, scaler, miss, sent, summary, corr, decisions, dropped, output_path)
 

@@ -16,14 +16,14 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_catalog_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed rows of every accepted line; rejected lines go to a quarantine table next to them."""
     out = workspace.run_dir(spark, "ingest_catalog_files")
-    typed, _ = ingest.ingest(_lines(spark, base_dir), f"{out}/typed", f"{out}/quarantine")
+    typed, _ = ingest.ingest(_lines(spark, base_dir), f"{out}/lines")
     return typed
 
 
 def catalog_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every rejected landed line with the first rule it breaks, written next to the typed table."""
     out = workspace.run_dir(spark, "catalog_quarantine")
-    _, quarantine = ingest.ingest(_lines(spark, base_dir), f"{out}/typed", f"{out}/quarantine")
+    _, quarantine = ingest.ingest(_lines(spark, base_dir), f"{out}/lines")
     return quarantine
 
 
@@ -38,7 +38,7 @@ def preprocess_landed_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     Rejected lines, profiles of the accepted rows and the feature table are written next to each other.
     """
     out = workspace.run_dir(spark, "preprocess_landed_catalog")
-    accepted, _ = ingest.ingest(_lines(spark, base_dir), f"{out}/typed", f"{out}/quarantine")
+    accepted, _ = ingest.ingest(_lines(spark, base_dir), f"{out}/lines")
     for name, profile in zip(("missing", "sentinel"), profiling.raw_profiles(accepted)):
         tables.write_table(profile, f"{out}/report/{name}")
     place = ["file_name", "line_no", "obj_id"]

@@ -173,15 +173,15 @@ def tag_promotion_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     a candidate must exceed that mean by more than its sample deviation between sweeps.
     """
     runs = _training(spark, base_dir).distinct().filter(F.col("auc").isNotNull() & ~F.isnan("auc"))
-    last = _training(spark, base_dir).groupBy("algorithm").agg(
+    last = runs.groupBy("algorithm").agg(
         F.max(F.struct("logged_at", "sweep_id"))["sweep_id"].alias("latest"))
     by_sweep = runs.groupBy("algorithm", "model_tag", "sweep_id").agg(F.avg("auc").alias("auc")).join(last, "algorithm")
     earlier = by_sweep.filter("sweep_id <> latest").groupBy("algorithm", "model_tag").agg(
         F.avg("auc").alias("mean"), F.stddev_samp("auc").alias("spread"), F.count("auc").alias("n")).filter("n >= 2")
     # the greatest mean, then the first tag by name
-    best = earlier.groupBy("algorithm").agg(F.max("mean").alias("best_mean_auc")).join(
-        earlier, "algorithm").filter("mean = best_mean_auc").groupBy("algorithm", "best_mean_auc").agg(
-        F.min(F.struct(F.col("model_tag").alias("best_tag"), F.col("spread").alias("best_spread"))).alias("b"))
-    newest = by_sweep.filter("sweep_id = latest").join(best.select("algorithm", "best_mean_auc", "b.*"), "algorithm")
+    best = earlier.groupBy("algorithm").agg(F.min(F.struct(
+        (-F.col("mean")).alias("below"), F.col("model_tag").alias("best_tag"), F.col("mean").alias("best_mean_auc"),
+        F.col("spread").alias("best_spread"))).alias("b"))
+    newest = by_sweep.filter("sweep_id = latest").join(best.select("algorithm", "b.*"), "algorithm")
     return newest.filter("model_tag <> best_tag and auc > best_mean_auc + best_spread").select(
         "algorithm", "model_tag", "sweep_id", "auc", "best_tag", "best_mean_auc", "best_spread")

@@ -25,6 +25,13 @@ def streaming_model_accuracy(spark: SparkSession, base_dir: str, output_dir: str
     return jobs.with_accuracy(spark.read.parquet(f"{out}/result"))
 
 
+def streaming_model_auc(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Exact AUC per model, maintained as scored rows arrive."""
+    out = output_dir or workspace.run_dir(spark, "streaming_model_auc")
+    jobs.start_model_auc(_stream(spark, base_dir, "predictions"), f"{out}/result", f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/result")
+
+
 def streaming_missing_profile(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per-column missing counts of the catalogue, kept current as rows arrive."""
     out = output_dir or workspace.run_dir(spark, "streaming_missing_profile")

@@ -61,7 +61,7 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";", schema: T.Str
     """Read delimited text with a header line.
 
     With a schema nothing is inferred and the scan is a single pass; without one
-    Spark samples the files to infer column types, as a first look at new data.
+    Spark first reads all files to infer column types, as a first look at new data.
     """
     reader = spark.read.option("header", True).option("sep", sep)
     if schema is not None:
@@ -78,13 +78,13 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=
     return path
 
 
-def write_features(df: DataFrame, path: str, feature_names: list[str]) -> str:
+def write_features(df: DataFrame, path: str, feature_names: list[str], scaling: dict | None = None) -> str:
     """Write a feature table, replacing earlier output, and record the feature order.
 
-    The order of the values inside ``features`` is kept as column metadata, so a
-    reader of the table knows which position holds which measure.
+    The order of the values inside ``features``, and how they were scaled, are kept as column
+    metadata, so a reader of the table knows which position holds which measure.
     """
-    meta = {"feature_names": list(feature_names)}
+    meta = {"feature_names": list(feature_names), **(scaling or {})}
     out = df.withMetadata("features", meta) if "features" in df.columns else df
     return write_table(out, path)
 

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyforge import catalog
 from skyforge.functions.columns import binary_label, missing, strip_unicode, utc_day
-from skyforge.operators import cleaning
+from skyforge.operators import cleaning, metrics
 from skyforge.sources.tables import path_exists
 
 
@@ -87,6 +87,19 @@ def start_missing_profile(rows_stream: DataFrame, result_path: str, checkpoint:
     return run_available(writer, checkpoint, once)
 
 
+def start_model_auc(scores_stream: DataFrame, result_path: str, checkpoint: str, once: bool = True):
+    """Keep each model's exact AUC current at ``result_path``.
+
+    The state is the number of positives and negatives at each distinct score, so it grows with the
+    scores a model gives and not with its rows, and any order of arrival gives the same figures.
+    """
+    def write(counts: DataFrame, batch_id: int) -> None:
+        metrics.auc_of_counts(counts, ["model_tag"]).write.mode("overwrite").parquet(result_path)
+
+    counts = metrics.score_counts(scores_stream, ["model_tag"])
+    return run_available(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint, once)
+
+
 # ----------------------------------------------------------------------------
 # Distinct counts from per-batch partial aggregates
 

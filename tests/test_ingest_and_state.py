@@ -51,7 +51,7 @@ def test_line_rules_and_first_failing_reason(spark):
 
 
 def test_every_checked_line_lands_in_exactly_one_output(spark, scratch):
-    typed, quarantine = ingest.ingest(lines_table(spark), f"{scratch}/typed", f"{scratch}/quarantine")
+    typed, quarantine = ingest.ingest(lines_table(spark), f"{scratch}/lines")
     accepted = {r.line_no for r in typed.collect()}
     rejected = {r.line_no for r in quarantine.collect()}
     assert accepted == {2, 8, 10, 13} and rejected == {4, 5, 6, 7, 9, 12}

@@ -47,6 +47,7 @@ def test_promotion_candidates(spark, scratch):
 
     rows = [run(1, "a", 0.80, 1), run(2, "a", 0.82, 2), run(1, "b", 0.70, 1), run(2, "b", 0.72, 2), run(2, "c", 0.99, 2),
             run(3, "b", 0.90, 3), run(3, "b", 0.90, 3), run(3, "c", 0.82, 3), run(3, "a", 0.95, 3), run(3, "d", None, 4),
+            run(5, "a", None, 5), run(5, "b", float("nan"), 6),  # a last sweep without figures does not count
             run(9, "x", 0.9, 9, "rf")]
     df = spark.createDataFrame(rows, "sweep_id long, algorithm string, num_trees int, max_iter int, reg_param double, "
                                      "auc double, accuracy double, model_tag string, at long")
