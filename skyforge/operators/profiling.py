@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyforge.operators.ordering import running_sums
 from skyforge.functions.columns import col, equals_sentinel, missing, numeric_columns
 
 
@@ -220,3 +221,40 @@ def approx_quantiles(df: DataFrame, cols: list[str], probabilities: list[float],
     entries = [F.struct(F.lit(c).alias("feature"), F.lit(float(q)).alias("q"), F.col(f"p{i}")[k].alias("value"))
                for i, c in enumerate(cols) for k, q in enumerate(probabilities)]
     return one.select(F.inline(F.array(*entries)))
+
+
+# ----------------------------------------------------------------------------
+# Shared information
+
+
+def equal_bins(df: DataFrame, cols: list[str], bins: int) -> DataFrame:
+    """One integer column per column of ``cols``: its bin among at most ``bins`` of about equal size.
+
+    Bin of a value: ``bins`` times the share of rows with a strictly smaller value, rounded down, so equal values share
+    a bin.  Values are counted and ranked in ranges; only the first value of each bin reaches the driver.
+    """
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
+                                          for c in cols])))
+    ranked = running_sums(values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n")), ["feature"], "value", ["n"])
+    number = F.expr(f"{bins} * (cum_n - n) div total_n")
+    firsts: dict[str, list[float]] = {}
+    for row in ranked.groupBy("feature", number.alias("bin")).agg(F.min("value").alias("first")).orderBy("first").collect():
+        firsts.setdefault(row["feature"], []).append(row["first"])
+    return df.select(*[sum((F.col(c) >= F.lit(first)).cast("int") for first in firsts.get(c, [0.0])).alias(c) for c in cols])
+
+
+def mutual_information(df: DataFrame, cols: list[str], bins: int = 10) -> DataFrame:
+    """Bits of information each pair of ``cols`` shares, from their joint histogram: ``feature_a, feature_b, mutual_information``.
+
+    Unlike a correlation it also finds curved and other non-linear relations.  NULL without rows.
+    """
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    binned = equal_bins(df, cols, bins)
+    cell = lambda a, b: F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), F.col(a).alias("a"), F.col(b).alias("b"))
+    joint = binned.select(F.inline(F.array(*[cell(a, b) for a, b in pairs]))).groupBy("feature_a", "feature_b", "a", "b").agg(
+        F.count(F.lit(1)).alias("n"))
+    within = lambda *more: F.sum("n").over(Window.partitionBy("feature_a", "feature_b", *more))
+    shares = joint.select("feature_a", "feature_b", "n", within().alias("all"), within("a").alias("in_a"), within("b").alias("in_b"))
+    bits = F.sum(F.col("n") / F.col("all") * F.log2(F.col("n") * F.col("all") / (F.col("in_a") * F.col("in_b"))))
+    found = shares.groupBy("feature_a", "feature_b").agg(bits.alias("mutual_information"))
+    return df.sparkSession.createDataFrame(pairs, "feature_a string, feature_b string").join(found, ["feature_a", "feature_b"], "left")

@@ -405,6 +405,10 @@ def preprocess_catalog_pruned(spark: SparkSession, base_dir: str, output_dir: st
     return _preprocess_job(spark, base_dir, True, "preprocess_catalog_pruned", output_dir)
 
 
+def feature_mutual_information(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bits of information each pair of features shares over the clean rows, in ten bins each."""
+    return profiling.mutual_information(cleaning.clean_catalog(_raw(spark, base_dir)), catalog.FEATURES)
+
 
 def feature_drift_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC month of observation and feature: clean rows, mean and sample deviation, to spot
