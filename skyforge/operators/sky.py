@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from skyforge.operators.ordering import materialize
 
 #: Halvings from one level of cells to the next.
-HALVINGS = 2
+HALVINGS = 3
+#: Once no cell that is left holds more objects than this, all of them are compared.
+FEW = 32
 #: Coordinates are whole multiples of this, about 2e-10 arcseconds, so that the finest cells hold one object.
 GRAIN = 2.0 ** -50
-DEEPEST = 52
+DEEPEST = 51
 #: Slack for the rounding of distances, in units of the sphere's radius.
 SLACK = 1e-14
 AXES = ("x", "y", "z")
@@ -42,11 +44,16 @@ def separation_arcsec(ra1: Column, dec1: Column, ra2: Column, dec2: Column) -> C
     return F.degrees(2 * F.atan2(F.sqrt(h), F.sqrt(F.greatest(1 - h, F.lit(0.0))))) * 3600
 
 
-def _cells(points: DataFrame, level: int) -> DataFrame:
-    """Cells of ``level`` that hold objects: their place, the enclosing cell, the number of objects and one of them."""
+def _placed(points: DataFrame, level: int) -> DataFrame:
+    """Objects with the place of their cell of ``level`` along each axis."""
     steps = 2.0 ** (level - 1)
     place = [F.least(F.floor((F.col(a) + 1) * steps), F.lit(2 ** level - 1)).cast("bigint").alias(f"i{a}") for a in AXES]
-    held = points.select(*place, F.struct("id", "ra", "dec", *AXES).alias("object")).groupBy(*[f"i{a}" for a in AXES]).agg(
+    return points.select(*place, F.struct("id", "ra", "dec", *AXES).alias("object"))
+
+
+def _cells(points: DataFrame, level: int) -> DataFrame:
+    """Cells of ``level`` that hold objects: their place, the enclosing cell, the number of objects and one of them."""
+    held = _placed(points, level).groupBy(*[f"i{a}" for a in AXES]).agg(
         F.count(F.lit(1)).alias("held"), F.min("object").alias("object"))
     return held.select("*", *[F.shiftright(f"i{a}", HALVINGS).alias(f"p{a}") for a in AXES])
 
@@ -66,8 +73,8 @@ def nearest(places: DataFrame, known: DataFrame, known_id: str) -> DataFrame:
     settled = None
     for level in range(HALVINGS, DEEPEST + 1, HALVINGS):
         cells = _cells(objects, level)
-        if level <= 2 * HALVINGS:
-            cells = F.broadcast(cells)  # 4,096 cells at most
+        if level == HALVINGS:
+            cells = F.broadcast(cells)  # 512 cells at most
         below = left.select(*q, *[F.col(f"i{a}").alias(f"p{a}") for a in AXES]).join(cells, [f"p{a}" for a in AXES])
         size = 2.0 ** (1 - level)
         gap = lambda a: F.greatest(F.col(f"i{a}") * size - 1 - F.col(f"q_{a}"),
@@ -81,7 +88,12 @@ def nearest(places: DataFrame, known: DataFrame, known_id: str) -> DataFrame:
         found = materialize(found.withColumn("closest", closest).filter(
             F.col("least") <= F.col("closest") + SLACK).drop("closest"))
         left, settled = found.filter("held > 1"), found.filter("held = 1")
-        if left.isEmpty():
+        most = left.agg(F.max("held")).first()[0]
+        if most is None:
+            break
+        if most <= FEW:
+            settled = settled.unionByName(left.drop("held", "object").join(_placed(objects, level), [f"i{a}" for a in AXES]).withColumn(
+                "held", F.lit(1).cast("bigint")))
             break
     angle = separation_arcsec(F.col("q_ra"), F.col("q_dec"), F.col("object.ra"), F.col("object.dec"))
     ranked = settled.groupBy("q_ra", "q_dec").agg(F.min(F.struct(
