@@ -15,14 +15,11 @@ that every worker holds, and scoring reads each text once.
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +34,8 @@ EVIDENCE = 15.0
 STEPS = (0.1, 0.3, 0.5, 0.7, 0.9)
 #: Beginnings of words, in bytes, that count as terms too: compounds and endings vary, stems do not.
 STEMS = (4, 6, 8)
+#: Share of the penalty that grows with the square of a weight: words that go together then share their weight.
+SPREAD = 1.0
 
 
 def terms(text: str | None) -> set[bytes]:
@@ -89,44 +88,156 @@ def marker_words(rows: DataFrame, kinds: tuple[str, ...] = KINDS, evidence: floa
     return ranked.select("language", *[dealt(k).alias(kind) for k, kind in enumerate(kinds)])
 
 
-def fit_chain(rows: DataFrame, kinds: list[str], folds: int = 2, penalty: float = 1.0, tasks: int = 3) -> Chain:
+class Columns:
+    """A 0/1 table of examples by terms, kept as the rows in which each term occurs."""
+
+    def __init__(self, rows: np.ndarray, terms: np.ndarray, size: int):
+        order = np.argsort(terms, kind="stable")
+        self.rows, self.size = rows[order], size
+        self.starts = np.concatenate(([0], np.flatnonzero(np.diff(terms[order])) + 1, [len(rows)]))
+
+    def add(self, rows: np.ndarray) -> None:
+        self.rows = np.concatenate((self.rows, rows))
+        self.starts = np.append(self.starts, len(self.rows))
+
+    def __getitem__(self, term: int) -> np.ndarray:
+        return self.rows[self.starts[term]:self.starts[term + 1]]
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """For each term, the sum of ``values`` over its rows."""
+        total = np.concatenate(([0.0], np.cumsum(values[self.rows])))
+        return total[self.starts[1:]] - total[self.starts[:-1]]
+
+
+def _improved(inputs: np.ndarray, target: np.ndarray, weights: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    """``weights`` after steps that each solve a quadratic model of the penalised logistic loss, one weight at a time."""
+    def loss(margin, weights):
+        return np.logaddexp(0, margin).sum() - target @ margin + penalty @ (np.abs(weights) + SPREAD / 2 * weights ** 2)
+
+    margin = inputs @ weights
+    now = loss(margin, weights)
+    for _ in range(10):
+        chance = 1 / (1 + np.exp(-np.clip(margin, -500, 500)))
+        slope, bend = inputs.T @ (chance - target) + SPREAD * penalty * weights, chance * (1 - chance)
+        unsure = bend > 1e-4  # certain rows hardly bend the loss
+        part = inputs[unsure] * np.sqrt(bend[unsure])[:, None]
+        curve = part.T @ part + np.diag(SPREAD * penalty + 1e-6)
+        step, pull = np.zeros(len(weights)), np.zeros(len(weights))
+        for _ in range(30):
+            largest = 0.0
+            for j, bent in enumerate(curve.diagonal()):
+                wanted = (weights[j] + step[j]) * bent - slope[j] - pull[j]
+                changed = np.sign(wanted) * max(abs(wanted) - penalty[j], 0.0) / bent - weights[j] - step[j]
+                if changed:
+                    step[j] += changed
+                    pull += changed * curve[j]
+                    largest = max(largest, changed * changed * bent)
+            if largest < 1e-6:
+                break
+        length = 1.0
+        while (then := loss(margin + length * (inputs @ step), weights + length * step)) > now and length > 1e-4:
+            length /= 2
+        if then > now:
+            break
+        weights, margin, gain, now = weights + length * step, margin + length * (inputs @ step), now - then, then
+        if gain < 1e-4 * max(1.0, now):
+            break
+    weights[np.abs(weights) < 1e-9] = 0.0
+    return weights
+
+
+def fit_words(columns: Columns, target: np.ndarray, penalty: float, at_once: int = 100) -> tuple[float, dict[int, float]]:
+    """Intercept and the few non-zero weights of a logistic model whose weights cost ``penalty`` each unit.
+
+    Only terms that would lower the loss by more than they cost join the model, the most telling first.
+    ``target`` is NaN for examples that take no part.
+    """
+    used = ~np.isnan(target)
+    rate = np.clip(target[used].mean(), 1e-6, 1 - 1e-6)
+    chosen, inputs, weights = [], np.ones((columns.size, 1)), np.array([math.log(rate / (1 - rate))])
+    while True:
+        chance = 1 / (1 + np.exp(-np.clip(inputs @ weights, -500, 500)))
+        worth = np.abs(columns.sums(np.where(used, chance - np.nan_to_num(target), 0.0))) - penalty
+        worth[chosen] = 0.0
+        fresh = np.argsort(-worth, kind="stable")[:at_once]
+        fresh = fresh[worth[fresh] > 0.01 * penalty]
+        if not len(fresh):
+            return float(weights[0]), dict(zip(chosen, weights[1:].tolist()))
+        more = np.zeros((columns.size, len(fresh)))
+        for i, term in enumerate(fresh):
+            more[columns[term], i] = 1.0
+        inputs, weights = np.hstack([inputs, more]), np.append(weights, np.zeros(len(fresh)))
+        before, chosen = set(chosen), [*chosen, *fresh.tolist()]
+        costs = np.full(len(weights), penalty)
+        costs[0] = 0.0
+        weights = _improved(inputs[used], target[used], weights, costs)
+        kept = np.flatnonzero(weights[1:])
+        inputs, weights = inputs[:, [0, *(kept + 1)]], weights[[0, *(kept + 1)]]
+        chosen = [chosen[i] for i in kept]
+        if set(chosen) <= before:
+            return float(weights[0]), dict(zip(chosen, weights[1:].tolist()))
+
+
+def learn_chain(columns: Columns, names: list[bytes], fold: np.ndarray, targets: np.ndarray, kinds: list[str],
+                penalty: float) -> Chain:
+    """The models of all ``kinds`` in order; ``targets`` has a column for each."""
+    names, fitted = list(names), []
+    for kind, target in zip(kinds, targets.T):
+        fitted.append(fit_words(columns, target, penalty))
+        if kind == kinds[-1]:
+            break
+        margin = np.zeros(columns.size)
+        for held in np.unique(fold):
+            intercept, weights = fit_words(columns, np.where(fold == held, np.nan, target), penalty)
+            unseen = np.full(columns.size, intercept)
+            for term, weight in weights.items():
+                unseen[columns[term]] += weight
+            margin = np.where(fold == held, unseen, margin)
+        for step in STEPS:
+            columns.add(np.flatnonzero(margin > math.log(step / (1 - step))))
+            names.append(_step(kind, step))
+    used = sorted(set().union(*(weights for _, weights in fitted)))
+    return Chain(kinds, [intercept for intercept, _ in fitted],
+                 {names[term]: [weights.get(term, 0.0) for _, weights in fitted] for term in used})
+
+
+def fit_chain(rows: DataFrame, kinds: list[str], folds: int = 2, penalty: float = 0.5) -> Chain:
     """Learn the kinds in order from ``rows`` with ``terms``, ``fold`` (0 to folds - 1) and a 0/1 column for each kind.
 
     Every term found in three rows takes part.  ``penalty`` is in rows: a term whose evidence is worth fewer gets no
     weight.  It does not grow with the examples, so more of them never hide a rare word.
-    The examples are few, so each fit runs as ``tasks`` tasks, and the fits of one kind run side by side.
+    The examples are a bounded sample, so one executor task fits all models; only their non-zero weights reach the driver.
     Examples too few to learn from (no term in three of them, or an empty fold) give a chain that always answers 0.
     """
-    shared = rows.select(F.explode("terms").alias("term")).groupBy("term").count().filter("count >= 3")
-    known = [r["term"] for r in shared.select("term").orderBy("term").collect()]
-    size = rows.count()
-    if not known or rows.select("fold").distinct().count() < folds:
-        return Chain(kinds, [-math.inf] * len(kinds), {})
-    # vectors go on without their metadata, a name for every term, which each later plan would carry along
-    bare = lambda name: F.col(name).alias("inputs", metadata={})
-    vectors = CountVectorizerModel.from_vocabulary(known, inputCol="terms", outputCol="vector")
-    inputs = vectors.transform(rows).select(bare("vector"), "fold", *kinds)
-    append = VectorAssembler(inputCols=["inputs", "passed"], outputCol="vector")
-    names, intercepts, columns = list(known), [], []
-    for kind in kinds:
-        learner = LogisticRegression(featuresCol="inputs", labelCol=kind, maxIter=30, regParam=penalty / size,
-                                     elasticNetParam=1.0, standardization=False)
-        data = staged(inputs, "toxicity_inputs").coalesce(tasks)
-        others = [data.filter(F.col("fold") != fold) for fold in range(folds)] if kind != kinds[-1] else []
-        with ThreadPoolExecutor(folds + 1) as pool:
-            model, *unaware = pool.map(learner.fit, [data, *others])
-        intercepts.append(model.intercept)
-        columns.append(model.coefficients.toArray())
-        if unaware:
-            chance = vector_to_array("probability")[1]
-            passed = array_to_vector(F.array(*[(chance > step).cast("double") for step in STEPS]))
-            unseen = reduce(DataFrame.unionByName, [m.transform(data.filter(F.col("fold") == fold))
-                                                    for fold, m in enumerate(unaware)])
-            inputs = append.transform(unseen.withColumn("passed", passed)).select(bare("vector"), "fold", *kinds)
-            names += [_step(kind, step).decode() for step in STEPS]
-    weights = {name.encode(): [float(c[i]) if i < len(c) else 0.0 for c in columns] for i, name in enumerate(names)
-               if any(i < len(c) and c[i] for c in columns)}
-    return Chain(kinds, intercepts, weights)
+    def learn(batches):
+        numbers: dict[str, int] = {}
+        found, sizes, columns = [], [], []
+        for batch in batches:
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
+                coded = part.column("terms").flatten().dictionary_encode()
+                own = np.array([numbers.setdefault(t, len(numbers)) for t in coded.dictionary.to_pylist()], np.int32)
+                found.append(own[coded.indices.to_numpy(zero_copy_only=False)])
+                sizes.append(pc.list_value_length(part.column("terms")).to_numpy(zero_copy_only=False))
+                columns.append(np.stack([part.column(c).to_numpy(zero_copy_only=False) for c in ("fold", *kinds)], axis=1))
+        examples = np.concatenate(columns) if columns else np.zeros((0, 1 + len(kinds)))
+        terms = np.concatenate(found) if found else np.zeros(0, np.int32)
+        place = np.repeat(np.arange(len(examples), dtype=np.int32), np.concatenate(sizes) if sizes else 0)
+        shared = np.bincount(terms, minlength=len(numbers)) >= 3
+        if not shared.any() or len(np.unique(examples[:, 0])) < folds:
+            return
+        kept = shared[terms]
+        renumbered = np.cumsum(shared) - 1
+        names = [name.encode() for name, number in numbers.items() if shared[number]]
+        chain = learn_chain(Columns(place[kept], renumbered[terms[kept]], len(examples)), names, examples[:, 0],
+                            examples[:, 1:].astype(float), kinds, penalty)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([None, *chain.weights], pa.binary()),
+             pa.array([chain.intercepts, *chain.weights.values()], pa.list_(pa.float64()))], ["term", "weights"])
+
+    weights = {r["term"] and bytes(r["term"]): list(r["weights"])
+               for r in map_arrow(rows.select("terms", "fold", *kinds).coalesce(1), learn, "term binary, weights array<double>").collect()}
+    return Chain(kinds, weights.pop(None, [-math.inf] * len(kinds)), weights)
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
