@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyforge.llm.matching import all_spans, given
+from skyforge.llm.matching import all_spans, given, walk
 from skyforge.llm.staging import table
 
 #: SPDX identifier; keyword of the title; title; address (or nothing).  Titles are regular expressions in lower case;
@@ -115,6 +115,7 @@ PHRASES = (
     ("notice", "under", r"(licen[cs]ed|released|distributed) under"),
 )
 EXACT, TITLE, LOOSE = 3, 2, 1
+HIT = "struct<label: string, rank: int, start: bigint, end: bigint>"
 CONFIDENCE = {EXACT: 1.0, TITLE: 0.9, LOOSE: 0.5}
 
 #: Labels of phrases that are found as successive words.
@@ -160,10 +161,22 @@ def _rules() -> Column:
 
 def _outermost(hits: Column) -> Column:
     """Detections that lie in no other of higher rank, nor in a longer or earlier listed one of the same rank."""
-    size = lambda x: x["end"] - x["start"]
-    return F.filter(hits, lambda x: ~F.exists(hits, lambda y: (
-        (y["start"] <= x["start"]) & (y["end"] >= x["end"])
-        & ((y["rank"] > x["rank"]) | ((y["rank"] == x["rank"]) & (size(y) > size(x)))))))
+    ranks = sorted(CONFIDENCE, reverse=True)
+    # whatever contains a detection comes before it; per rank, the farthest end so far and the first start with it
+    ordered = F.array_sort(F.transform(hits, lambda x: F.struct(
+        x["start"].alias("start"), (-x["end"]).alias("before"), (-x["rank"]).alias("below"), x.alias("hit"))))
+
+    def add(far: Column, x: Column) -> Column:
+        own = F.struct((-x["before"]).alias("end"), (-x["start"]).alias("start"))
+        hidden = lambda rank: F.when(-x["below"] < rank, far[f"r{rank}"]["end"] >= own["end"]).when(
+            -x["below"] == rank, far[f"r{rank}"] > own).otherwise(False)
+        return F.struct(F.struct(*[F.when(-x["below"] == rank, F.greatest(far[f"r{rank}"], own)).otherwise(
+            far[f"r{rank}"]).alias(f"r{rank}") for rank in ranks]).alias("at"),
+            F.when(~reduce(Column.__or__, [hidden(rank) for rank in ranks]), x["hit"]).alias("item"))
+
+    least = F.struct(F.lit(-1).cast("bigint").alias("end"), F.lit(0).cast("bigint").alias("start"))
+    far = ", ".join(f"r{rank}: struct<end: bigint, start: bigint>" for rank in ranks)
+    return walk(ordered, F.struct(*[least.alias(f"r{rank}") for rank in ranks]), add, f"struct<{far}>", HIT)["items"]
 
 
 def license_detections(docs: DataFrame, text: str = "text", carry: list[str] | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyforge.llm.matching import all_spans, given
+from skyforge.llm.matching import all_spans, apart, between, given, in_blocks, walk
 from skyforge.llm.staging import table
 
 SPAN = "struct<kind: string, start: bigint, end: bigint>"
@@ -194,22 +194,22 @@ def personal_data(docs: DataFrame, text: str = "text", carry: list[str] | None =
 
         def accepted(s: Column) -> Column:
             first = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
-            before = F.substr(value, (first + 1).cast("int"), (s["start"] - first).cast("int"))
+            before = between(F.col("blocks"), first, s["start"])
             return given(_features(before, s["found"]), lambda x: _margin(trees, x) >= limits.get(kind, float("inf")))
 
         return F.transform(F.filter(all_spans(value, F.lit(pattern)), accepted), lambda s: span(kind, s))
 
     hinted = value.rlike("[0-9]") | F.contains(value, F.lit("@"))  # without either there is nothing to find
     introduced = value.rlike(f"(?i){CONTEXT[0]}|{CONTEXT[2]}")
-    texts = docs.select(row.alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    texts = docs.select(row.alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text")).select(
+        "row", "text", F.when(hinted | introduced, in_blocks(value)).alias("blocks"))
     found = texts.select("row", "text", F.when(hinted, F.concat(*[checked(*c) for c in CHECKED])).otherwise(
         nothing).alias("checked"), F.when(hinted, F.concat(*[judged(*c, by_format) for c in PROPOSED])).otherwise(
         nothing).alias("proposed"), F.when(introduced, F.concat(*[judged(*c, by_name) for c in NAMED])).otherwise(
         nothing).alias("named"))
-    apart = lambda spans: lambda s: ~F.exists(spans, lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"]))
-    kept = found.select("row", "checked", "named", F.filter("proposed", apart("checked")).alias("judged"))
-    return kept.select("row", "checked", F.concat("judged", F.filter(
-        F.filter("named", apart("checked")), apart("judged"))).alias("judged"))
+    clear = lambda spans, others: apart(F.col(spans), F.col(others), SPAN)
+    kept = found.select("row", "checked", clear("named", "checked").alias("named"), clear("proposed", "checked").alias("judged"))
+    return kept.select("row", "checked", F.concat("judged", clear("named", "judged")).alias("judged"))
 
 
 def redacted(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -219,15 +219,16 @@ def redacted(docs: DataFrame, text: str = "text") -> DataFrame:
                                                           s["kind"].alias("kind")))).alias("spans"))
     value = F.col("row").getField(text)
 
-    def add(state: Column, s: Column) -> Column:
-        gap = F.substr(value, (state["at"] + 1).cast("int"), F.greatest(s["start"] - state["at"], F.lit(0)).cast("int"))
-        more = F.struct((-s["below"]).alias("at"), F.array_append(state["parts"], F.concat(
-            gap, F.lit("["), F.upper(s["kind"]), F.lit("]"))).alias("parts"))
-        return F.when(-s["below"] <= state["at"], state).otherwise(more)
+    def add(blocks: Column, at: Column, s: Column) -> Column:
+        gap = between(blocks, at, s["start"])
+        beyond = -s["below"] > at
+        return F.struct(F.when(beyond, -s["below"]).otherwise(at).alias("at"),
+                        F.when(beyond, F.concat(gap, F.lit("["), F.upper(s["kind"]), F.lit("]"))).alias("item"))
 
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
-    rest = lambda state: F.concat(F.array_join(state["parts"], ""), F.substr(value, (state["at"] + 1).cast("int")))
-    clean = F.when(F.size("spans") > 0, F.aggregate("spans", start, add, rest)).otherwise(value)
+    rest = lambda walked: F.concat(F.array_join(walked["items"], ""), F.substr(value, (walked["at"] + 1).cast("int")))
+    clean = F.when(F.size("spans") > 0, given(
+        given(in_blocks(value), lambda blocks: walk(F.col("spans"), F.lit(0).cast("bigint"), lambda at, s: add(blocks, at, s), "bigint", "string")),
+        rest)).otherwise(value)
     return found.select(F.col("row").withField(text, clean).alias("row")).select("row.*")
 
 
