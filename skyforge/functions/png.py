@@ -48,43 +48,50 @@ def _chunks(data: bytes):
 
 
 def _unfilter(raw: bytes, height: int, row_bytes: int, bpp: int) -> np.ndarray:
+    """Undo the scanline filters.
+
+    "Sub" adds up each sample along the row, a running sum.  "Average" and "Paeth" need the pixel to the left
+    in its final form, so they go pixel by pixel, on plain integers: short numpy calls would cost more.
+    """
     expected = height * (row_bytes + 1)
     if len(raw) != expected:
         raise PngError(f"image data has {len(raw)} bytes, expected {expected}")
     rows = np.frombuffer(raw, dtype=np.uint8).reshape(height, row_bytes + 1)
-    out = np.zeros((height, row_bytes), dtype=np.uint8)
-    prev = np.zeros(row_bytes, dtype=np.int32)
-    for y in range(height):
-        kind = rows[y, 0]
-        line = rows[y, 1:].astype(np.int32)
-        if kind == 0:
-            cur = line
+    out = np.zeros((height + 1, row_bytes), dtype=np.uint8)
+    out[1:] = rows[:, 1:]
+    for y, kind in enumerate(rows[:, 0].tolist(), 1):
+        if kind == 1:
+            pixels = out[y].reshape(-1, bpp)
+            np.cumsum(pixels, axis=0, dtype=np.uint8, out=pixels)
         elif kind == 2:
-            cur = (line + prev) & 0xFF
-        elif kind == 1:
-            padded = np.concatenate([np.zeros(bpp, np.int32), line])
-            cur = padded.copy()
-            for x in range(bpp, row_bytes + bpp):
-                cur[x] = (padded[x] + cur[x - bpp]) & 0xFF
-            cur = cur[bpp:]
+            out[y] += out[y - 1]
         elif kind in (3, 4):
-            cur = np.zeros(row_bytes + bpp, np.int32)
-            up = np.concatenate([np.zeros(bpp, np.int32), prev])
-            for x in range(bpp, row_bytes + bpp):
-                a, b = cur[x - bpp], up[x]
-                if kind == 3:
-                    pred = (a + b) >> 1
-                else:
-                    c = up[x - bpp]
-                    p = a + b - c
-                    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-                    pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
-                cur[x] = (line[x - bpp] + pred) & 0xFF
-            cur = cur[bpp:]
-        else:
+            restore = _average if kind == 3 else _paeth
+            for sample in range(bpp):
+                out[y, sample::bpp] = restore(out[y, sample::bpp].tolist(), out[y - 1, sample::bpp].tolist())
+        elif kind:
             raise PngError(f"unknown filter type {kind}")
-        out[y] = cur
-        prev = cur
+    return out[1:]
+
+
+def _average(line: list[int], above: list[int]) -> list[int]:
+    """One sample of each pixel, stored as the difference from the mean of its left and upper neighbours."""
+    left, out = 0, []
+    for value, up in zip(line, above):
+        left = (value + ((left + up) >> 1)) & 0xFF
+        out.append(left)
+    return out
+
+
+def _paeth(line: list[int], above: list[int]) -> list[int]:
+    """One sample of each pixel, stored as the difference from whichever neighbour is nearest to left + up - corner."""
+    left = corner = 0
+    out = []
+    for value, up in zip(line, above):
+        to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+        nearest = left if to_left <= to_up and to_left <= to_corner else up if to_up <= to_corner else corner
+        left, corner = (value + nearest) & 0xFF, up
+        out.append(left)
     return out
 
 
@@ -105,6 +112,32 @@ def _row_bytes(width: int, depth: int, samples: int) -> int:
     return (width * depth * samples + 7) // 8
 
 
+def _data_bytes(width: int, height: int, depth: int, samples: int, interlace: int) -> int:
+    """Size of the filtered image data that the header announces."""
+    total = 0
+    for left, top, across, down in _PASSES if interlace else ((0, 0, 1, 1),):
+        w, h = -(-(width - left) // across), -(-(height - top) // down)
+        if w > 0 and h > 0:
+            total += h * (1 + _row_bytes(w, depth, samples))
+    return total
+
+
+def _inflated(packed: bytes, size: int) -> bytes:
+    """The unpacked image data; stops one byte past the announced size, so a small file cannot fill the memory."""
+    stream = zlib.decompressobj()
+    try:
+        raw = stream.decompress(packed, min(size, 2 ** 62) + 1)
+    except zlib.error as exc:
+        raise PngError(f"corrupt image data: {exc}") from None
+    if len(raw) > size:
+        raise PngError(f"image data has more than the expected {size} bytes")
+    if not stream.eof:
+        raise PngError("corrupt image data: incomplete stream")
+    if len(raw) < size:
+        raise PngError(f"image data has {len(raw)} bytes, expected {size}")
+    return raw
+
+
 def _image(raw: bytes, width: int, height: int, depth: int, samples: int) -> np.ndarray:
     rows = _unfilter(raw, height, _row_bytes(width, depth, samples), max(1, depth * samples // 8))
     return _samples(rows, width, depth, samples)
@@ -163,10 +196,7 @@ def decode(data: bytes) -> tuple[int, int, int, np.ndarray]:
     if depth not in _DEPTHS.get(ctype_, ()) or width == 0 or height == 0 or interlace > 1:
         raise PngError("unsupported image header")
     samples = _SAMPLES[ctype_]
-    try:
-        raw = zlib.decompress(b"".join(idat))
-    except zlib.error as exc:
-        raise PngError(f"corrupt image data: {exc}") from None
+    raw = _inflated(b"".join(idat), _data_bytes(width, height, depth, samples, interlace))
     values = _interlaced(raw, width, height, depth, samples) if interlace else _image(raw, width, height, depth, samples)
     if ctype_ == 3:
         if palette is None:

@@ -39,7 +39,7 @@ def latest_per_key(df: DataFrame, key: str, order: list[Column], count_col: str
     cols = [c for c in df.columns if c != key and c != count_col]
     value = F.struct(*[col(c) for c in cols])
     rank = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)], value.alias("rest"))
-    aggs = [F.max_by(value, rank).alias("__row")]
+    aggs = [F.max(rank)["rest"].alias("__row")]
     if count_col:
         aggs.append(F.sum(weight if weight is not None else F.lit(1)).cast("bigint").alias(count_col))
     out = df.groupBy(col(key)).agg(*aggs)

@@ -16,7 +16,7 @@ from skyforge import catalog
 from skyforge.functions.columns import binary_label as label_expr
 from skyforge.functions.columns import equals_sentinel, micros_between, strip_unicode, utc_day
 from skyforge.operators import cleaning, features, profiling, state
-from skyforge.sources import tables, workspace
+from skyforge.sources import tables, versions, workspace
 
 PRUNE_THRESHOLD = 0.9
 PRUNE_THRESHOLDS = [0.8, 0.85, 0.9, 0.95, 0.99]
@@ -235,12 +235,25 @@ def latest_observations(raw: DataFrame, current: DataFrame | None = None) -> Dat
     return state.merge_latest(current, raw, "obj_id", latest_observation_order(), "n_rows")
 
 
-def catalog_latest_observation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Upsert the raw catalogue into a current table written under the shared folder."""
-    out = workspace.run_dir(spark, "catalog_latest_observation")
-    merged = latest_observations(_raw(spark, base_dir))
-    tables.write_table(merged, out)
-    return spark.read.parquet(out)
+def catalog_latest_observation(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Upsert the raw catalogue into a table with one row per object, its latest observation.
+
+    Later runs with the same ``output_dir`` take only rows loaded after the newest one of the run before, so
+    that none counts twice: rows with one load time must arrive together.
+    """
+    store = versions.Versions(spark, output_dir or workspace.run_dir(spark, "catalog_latest_observation"))
+    before = store.current()
+    raw = _raw(spark, base_dir)
+    current, new = None, raw
+    if before and not (seen := spark.read.parquet(f"{before}/objects")).isEmpty():
+        current = seen
+        new = raw.filter(F.col("loaded_at") > spark.read.parquet(f"{before}/loaded").scalar())
+
+    def write(folder: str) -> None:
+        tables.write_table(latest_observations(new, current), f"{folder}/objects")
+        tables.write_table(raw.agg(F.max("loaded_at").alias("loaded_at")), f"{folder}/loaded")
+
+    return spark.read.parquet(f"{store.replace(write)}/objects")
 
 
 # ----------------------------------------------------------------------------
@@ -400,6 +413,25 @@ def preprocess_catalog(spark: SparkSession, base_dir: str, output_dir: str | Non
     return _preprocess_job(spark, base_dir, False, "preprocess_catalog", output_dir)
 
 
+def preprocess_delimited_files(spark: SparkSession, path: str, output_dir: str | None = None, sep: str = ";",
+                               prune: bool = False) -> DataFrame:
+    """Delimited catalogue files with a header line, straight to a standardised feature table with a binary label.
+
+    Columns are found by name, and others are ignored; an empty field is a missing value, also as the class.
+    A file whose header differs from the first one's is an error.  The same report tables as for
+    :func:`preprocess_catalog` are written next to the features.
+    """
+    names = spark.read.option("header", True).option("sep", sep).csv(path).columns
+    absent = [c for c in catalog.MODEL_COLUMNS if c not in names]
+    if absent:
+        raise ValueError(f"{path} has no column {', '.join(absent)}")
+    kinds = {catalog.ID: "bigint", catalog.CLASS: "string"} | dict.fromkeys(catalog.FEATURES, "double")
+    schema = ", ".join(f"`{name}` {kinds.get(name, 'string')}" for name in names)
+    raw = tables.read_delimited(spark, path, sep, schema).select(*catalog.MODEL_COLUMNS)
+    out = output_dir or workspace.run_dir(spark, "preprocess_delimited_files")
+    return preprocess(raw, prune=prune, output_path=f"{out}/features", report_dir=f"{out}/report").features
+
+
 def preprocess_catalog_pruned(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """As :func:`preprocess_catalog`, after dropping features correlated above 0.9 with an earlier one."""
     return _preprocess_job(spark, base_dir, True, "preprocess_catalog_pruned", output_dir)

@@ -7,13 +7,15 @@ as merges into a current-state table, the way an upsert would maintain them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyforge.functions.columns import model_tag_from_path
 from skyforge.operators import ordering, state
 from skyforge.plans.training import DEFAULT_GRID
-from skyforge.sources import tables, workspace
+from skyforge.sources import tables, versions, workspace
 
 TRAINING_LOG_HEADER = "Algorithm,NumTrees,MaxIter,RegParam,AUC,Accuracy,ModelTag"
 DEFAULT_TAGS = [c.tag for c in DEFAULT_GRID]
@@ -96,6 +98,17 @@ def newest_first() -> list:
     return [F.col("logged_at"), F.col("sweep_id")]
 
 
+def _merged(spark: SparkSession, output_dir: str, merge: Callable, updates: DataFrame) -> DataFrame:
+    """Merge ``updates`` into the table kept at ``output_dir`` and return its new version.
+
+    Rows merged before change nothing when they come again, so a run may be repeated.
+    """
+    store = versions.Versions(spark, output_dir)
+    before = store.current()
+    merged = merge(spark.read.parquet(before) if before else None, updates)
+    return spark.read.parquet(store.replace(lambda folder: tables.write_table(merged, folder)))
+
+
 def merge_latest_runs(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     """Merge training-log rows into a one-row-per-tag table; the newest logged row wins
     (ties: greater sweep_id)."""
@@ -103,13 +116,11 @@ def merge_latest_runs(current: DataFrame | None, updates: DataFrame) -> DataFram
     return state.latest_per_key(both, "model_tag", newest_first())
 
 
-def latest_run_per_tag(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current-state table of the most recent training row per model tag, written and read back."""
-    out = workspace.run_dir(spark, "latest_run_per_tag")
-    merged = merge_latest_runs(None, _training(spark, base_dir))
-    tables.write_table(merged, out)
-    return spark.read.parquet(out).select("model_tag", "sweep_id", "algorithm", "num_trees", "max_iter",
-                                          "reg_param", "auc", "accuracy", "logged_at")
+def latest_run_per_tag(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Table of the most recent training row per model tag; runs with the same ``output_dir`` merge into one."""
+    out = output_dir or workspace.run_dir(spark, "latest_run_per_tag")
+    return _merged(spark, out, merge_latest_runs, _training(spark, base_dir)).select(
+        "model_tag", "sweep_id", "algorithm", "num_trees", "max_iter", "reg_param", "auc", "accuracy", "logged_at")
 
 
 def merge_latest_evaluations(current: DataFrame | None, updates: DataFrame) -> DataFrame:
@@ -119,12 +130,11 @@ def merge_latest_evaluations(current: DataFrame | None, updates: DataFrame) -> D
     return state.latest_per_key(both, "model_tag", newest_first())
 
 
-def evaluation_log_latest_per_tag(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current-state table of the most recent evaluation row per model tag, written and read back."""
-    out = workspace.run_dir(spark, "evaluation_log_latest_per_tag")
-    tables.write_table(merge_latest_evaluations(None, _evaluation(spark, base_dir)), out)
-    return spark.read.parquet(out).select("model_tag", "sweep_id", "algorithm", "model_path", "auc",
-                                          "accuracy", "logged_at")
+def evaluation_log_latest_per_tag(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Table of the most recent evaluation row per model tag; runs with the same ``output_dir`` merge into one."""
+    out = output_dir or workspace.run_dir(spark, "evaluation_log_latest_per_tag")
+    return _merged(spark, out, merge_latest_evaluations, _evaluation(spark, base_dir)).select(
+        "model_tag", "sweep_id", "algorithm", "model_path", "auc", "accuracy", "logged_at")
 
 
 # ----------------------------------------------------------------------------

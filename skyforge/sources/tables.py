@@ -57,15 +57,16 @@ def read_stored_files(spark: SparkSession, path: str, glob: str | None = None) -
                                     "content")
 
 
-def read_delimited(spark: SparkSession, path: str, sep: str = ";", schema: T.StructType | None = None) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, sep: str = ";", schema: T.StructType | str | None = None) -> DataFrame:
     """Read delimited text with a header line.
 
-    With a schema nothing is inferred and the scan is a single pass; without one
-    Spark first reads all files to infer column types, as a first look at new data.
+    With a schema nothing is inferred and the scan is a single pass; a file whose header does not
+    name its columns in order is an error.  Without a schema Spark first reads all files to infer
+    column types, as a first look at new data.
     """
     reader = spark.read.option("header", True).option("sep", sep)
     if schema is not None:
-        return reader.schema(schema).csv(path)
+        return reader.schema(schema).option("enforceSchema", False).csv(path)
     return reader.option("inferSchema", True).csv(path)
 
 
