@@ -1,10 +1,11 @@
 """Finds and redacts personal data in texts.
 
 E-mail addresses, IP addresses, payment cards and international phone numbers have formats
-that can be checked, so whatever passes is redacted.  For everything else - access keys,
-national phone numbers, account numbers - generous patterns propose spans, and gradient-
-boosted trees judge each by its format and the words before it.  Per kind, the threshold is
-the lowest score that keeps the wanted precision on examples the trees have not seen.
+that can be checked, so whatever passes is redacted, and so do international bank account
+numbers.  For everything else - access keys, national phone numbers, passwords - generous
+patterns propose spans, and gradient-boosted trees judge each by its format and the words
+before it, in four languages.  Per kind, the threshold is the lowest score that keeps the
+wanted precision on sentences the trees have not seen.
 
 The trees are learned from generated sentences, so no real personal data is needed, and are
 then written as column expressions: texts are judged where they are read, without a shuffle.
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyforge.llm.matching import all_spans, apart, between, given, in_blocks, walk
+from skyforge.llm.pii_sentences import NAMED_SENTENCES, SENTENCES, SYMBOLS
 from skyforge.llm.staging import table
 
 SPAN = "struct<kind: string, start: bigint, end: bigint>"
@@ -51,71 +53,70 @@ PROPOSED = (
     ("secret", r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{16,}+"),
     ("number", r"(?<![0-9.,-])[(0-9](?:[ ().-]{0,2}[0-9]){6,}+"),
 )
-#: Words before a span that speak for (or, last, against) personal data.
-CONTEXT = (r"token|secret|password|passwd|api.?key|access.?key|credential|bearer", r"phone|tel\b|call|mobile|fax|whatsapp",
-           r"account|iban|passport|ssn|social security|tax id|card", r"commit|sha|md5|version|isbn|order|total|page|build|date")
+#: International bank account numbers: country, two check digits, then groups of four of which all but the bank's have digits.
+IBAN = (r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}(?: ?(?=[A-Z]{0,3}[0-9])[A-Z0-9]{4}){1,6}"
+        r"(?: ?(?=[A-Z]{0,2}[0-9])[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+#: Words before a span that speak for (or, last, against) personal data, in English, German, French and Spanish.
+CONTEXT = (
+    r"token|secret|password|passwd|api.?key|access.?key|credential|bearer|passwort|kennwort|mot de passe|contraseña|clave",
+    r"phone|\btel\b|call|mobile|fax|whatsapp|telefon|handy|mobil|\bruf|téléphone|appel|portable|teléfono|móvil|llám",
+    r"account|iban|passport|ssn|social security|tax id|card|konto|reisepass|ausweis|steuernummer|compte|passeport|"
+    r"numéro fiscal|cuenta|pasaporte|\bdni\b|\bnif\b",
+    r"commit|sha|md5|version|isbn|order|total|page|build|date|bestell|summe|seite|datum|commande|somme|pedido|suma|página|fecha")
 CONTEXT_CHARS = 24
+#: How a span may look besides its characters: a national phone number, a date, a number in groups of thousands, a
+#: decimal fraction, or an access key that begins as its issuer's keys do.
+LOOKS = (r"^\(?0[1-9]",
+         r"^(?:[0-3]?[0-9]([./-])[01]?[0-9]\1(?:19|20)?[0-9]{2}|(?:19|20)[0-9]{2}([./-]?)[01][0-9]\2[0-3][0-9])$",
+         r"^[1-9][0-9]{0,2}(?:[. ][0-9]{3})+$", r"^[0-9]+\.[0-9]+$",
+         r"^(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|sk-|sk_live_|xox[abp]-|eyJ)")
 #: Any value of six or more characters directly after a word that names it: passwords and document numbers have no format.
-_named = lambda words: (rf"""(?i)(?<=[\s:="'])(?<=(?:{words})(?:["']?\s?[:=]\s?["']?|\s))"""
+_named = lambda words: (rf"""(?iu)(?<=[\s:="'])(?=[^\s"'<>]{{6}})(?<=(?:{words})(?:\s(?:number|no\.|nummer|nr\.))?"""
+                        r"""(?:["']?\s?[:=]\s?["']?|\s(?:(?:is|ist|lautet|est|es)\s)?))"""
                         r"""(?![:="'])[^\s"'<>]{5,}[^\s"'<>.,;:?)\]}]""")
-NAMED = (("credential", _named(CONTEXT[0])), ("document", _named(f"(?<![a-z])(?:{CONTEXT[2]})")))
+NAMED = (("credential", _named(CONTEXT[0])), ("document", _named(f"(?<![a-z])(?:{CONTEXT[2]}|kontonummer)")))
+
+
+def _valid_iban(found: Column) -> Column:
+    """Whether the check digits are right: the number, its first four characters last, leaves 1 when divided by 97."""
+    def rest(text: Column) -> Column:
+        code = lambda i: F.ascii(F.substr(text, i, F.lit(1)))
+        return F.aggregate(F.sequence(F.lit(1), F.length(text)), F.lit(0), lambda r, i: F.when(
+            code(i) < 65, r * 10 + code(i) - 48).otherwise(r * 100 + code(i) - 55) % 97)
+
+    plain = F.replace(found, F.lit(" "), F.lit(""))
+    return given(F.concat(F.substr(plain, F.lit(5)), F.substr(plain, F.lit(1), F.lit(4))), rest) == 1
 
 
 def _features(before: Column, found: Column) -> Column:
     """Format of a span and words in the text before it, as numbers."""
     size = F.length(found)
     of = lambda pattern: size - F.length(F.regexp_replace(found, pattern, ""))
-    flags = [F.lower(before).rlike(words).cast("int") for words in CONTEXT]
+    flags = [before.rlike(f"(?iu){words}").cast("int") for words in CONTEXT] + [found.rlike(look).cast("int") for look in LOOKS]
     return F.array(*[x.cast("double") for x in (
         size, of("[0-9]"), of("[a-z]"), of("[A-Z]"), of("[^0-9A-Za-z]"), found.rlike("^[0-9a-f]+$").cast("int"),
         before.rlike("[=:]\\s?[\"']?$").cast("int"), *flags)])
 
 
-def examples(spark: SparkSession, rows: int = 6000, named: bool = False) -> DataFrame:
-    """Generated sentences' spans: ``kind, before, found, label``.  All values are random digits and letters.
+def examples(spark: SparkSession, copies: int = 5, named: bool = False) -> DataFrame:
+    """Generated sentences' spans: ``kind, before, found, label``, ``copies`` of each pattern with random characters.
 
     ``named`` asks for values after a word that names them, otherwise for spans with a format.
     """
-    noise = F.sha2(F.concat(F.lit("example"), F.col("id").cast("string")), 512)
-    digits = F.regexp_replace(noise, "[a-f]", "")
-    part = lambda start, n: F.substring(digits, start, n)
-    dashed = lambda *sizes: F.concat_ws("-", *[part(1 + 5 * i, n) for i, n in enumerate(sizes)])
-    made = [  # kind, text before, span, personal
-        ("secret", 'token = "', F.substring(noise, 1, 40), 1), ("secret", "api_key: ", F.substring(noise, 1, 32), 1),
-        ("secret", "password=", F.concat(F.lit("Qx"), F.substring(noise, 1, 18)), 1),
-        ("secret", "Authorization: Bearer ", F.base64(F.unhex(F.substring(noise, 1, 48))), 1),
-        ("secret", "fixed in commit ", F.substring(noise, 1, 40), 0), ("secret", "the md5 sum ", F.substring(noise, 1, 32), 0),
-        ("secret", "see the ", F.concat(F.lit("state-of-the-art-"), part(1, 4)), 0),
-        ("secret", "at the end of ", F.concat(F.lit("chapter_about_gardens_"), part(1, 2)), 0),
-        ("number", "phone ", F.concat(F.lit("("), part(1, 3), F.lit(") "), part(4, 3), F.lit("-"), part(7, 4)), 1),
-        ("number", "call me at ", dashed(3, 3, 4), 1), ("number", "ssn ", dashed(3, 2, 4), 1),
-        ("number", "account ", part(1, 10), 1), ("number", "on the date ", F.concat(F.lit("2021-"), dashed(2, 2)), 0),
-        ("number", "a total of ", part(1, 9), 0), ("number", "isbn ", F.concat(F.lit("978-"), dashed(1, 2, 5)), 0),
-        ("number", "it was about ", F.concat(part(1, 1), F.lit("."), part(2, 9)), 0), ("number", "and then ", part(1, 8), 0),
-    ]
-    lower = F.translate(noise, "0123456789", "ghijklmnop")
-    some = lambda least: F.substr(lower, F.lit(9), (F.pmod(F.xxhash64("id"), F.lit(9)) + least).cast("int"))
-    joined = lambda *parts: F.concat(*[F.lit(x) if isinstance(x, str) else x for x in parts])
-    capital = lambda start, n: F.upper(F.substring(lower, start, n))
-    words = [(kind, before, found, 0) for kind, names in (
-        ("credential", ("password ", "password: ", "the token ", "secret ")), ("document", ("account ", "passport ", "card: ")))
-        for before in names for found in (some(6), joined(capital(1, 1), some(5)), joined(some(4), "-", F.substring(lower, 30, 5)))]
-    values = [
-        ("credential", "password: ", joined(capital(1, 1), some(4), part(1, 4)), 1),
-        ("credential", "password ", joined(some(4), part(1, 2)), 1), ("credential", "passwd=", joined(some(4), part(1, 3), "!"), 1),
-        ("credential", "api_key=", joined(capital(1, 8), capital(20, 8)), 1), ("credential", "token: ", some(18), 1),
-        ("credential", 'secret = "', joined(capital(1, 3), some(3), capital(30, 3)), 1),
-        ("credential", "token ", joined("https://", some(4), ".org/", F.substring(lower, 30, 5)), 0),
-        ("document", "passport ", joined(capital(1, 1), part(1, 2), capital(3, 1), part(3, 2), capital(5, 1), part(5, 2)), 1),
-        ("document", "passport: ", joined(capital(1, 1), part(1, 8)), 1), ("document", "account ", part(1, 6), 1),
-        ("document", "tax id ", joined(part(1, 3), capital(1, 2), part(4, 4)), 1),
-        ("document", "account ", joined("https://", some(4), ".org/", F.substring(lower, 30, 5)), 0),
-        ("document", "account ", joined("2021-", dashed(2, 2)), 0),
-    ]
-    made = words + values * 2 if named else made
-    cases = F.array(*[F.struct(F.lit(kind).alias("kind"), F.lit(before).alias("before"), found.alias("found"),
-                               F.lit(float(label)).alias("label")) for kind, before, found, label in made])
-    return spark.range(rows).select("id", F.get(cases, (F.col("id") % len(made)).cast("int")).alias("x")).select("id", "x.*")
+    groups = F.array(*[F.struct(F.lit(kind).alias("kind"), F.array(*map(F.lit, before)).alias("before"),
+                                F.array(*map(F.lit, shapes)).alias("shape"), F.lit(float(label)).alias("label"))
+                       for kind, before, shapes, label in (NAMED_SENTENCES if named else SENTENCES)])
+    one = spark.range(1).select(F.explode(groups).alias("x")).select("x.kind", F.explode("x.before").alias("before"), "x.shape", "x.label")
+    all_shapes = one.select("kind", "before", F.explode("shape").alias("shape"), "label")
+    rows = all_shapes.select("*", F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("copy"))
+
+    def character(symbol: Column, i: Column) -> Column:
+        choices = reduce(lambda rest, x: F.when(symbol == x[0], x[1]).otherwise(rest), SYMBOLS.items(), symbol)
+        at = F.pmod(F.xxhash64("before", "shape", "copy", i), F.length(choices))
+        return F.substr(choices, (at + 1).cast("int"), F.lit(1))
+
+    found = F.array_join(F.transform(F.split("shape", ""), character), "")
+    return rows.select("kind", "before", found.alias("found"), "label")
 
 
 def _branches(lines: list[str]) -> tuple | float:
@@ -139,18 +140,21 @@ def _as_column(tree: tuple | float, features: Column) -> Column:
 _fitted: dict[str, tuple[list, dict[str, float]]] = {}
 
 
-def fitted_trees(spark: SparkSession, rows: int = 6000, precision: float = 0.98,
+def fitted_trees(spark: SparkSession, copies: int = 5, precision: float = 0.98,
                  named: bool = False) -> tuple[list, dict[str, float]]:
-    """Weighted trees and each kind's threshold, learned once per application from ``rows`` generated examples."""
+    """Weighted trees and each kind's threshold, learned once per application from generated examples.
+
+    The thresholds are set on sentences whose beginnings the trees have not seen.
+    """
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.functions import array_to_vector
 
-    name = f"{spark.sparkContext.applicationId}/{rows}/{precision}/{named}"
+    name = f"{spark.sparkContext.applicationId}/{copies}/{precision}/{named}"
     if name not in _fitted:
-        data = examples(spark, rows, named).select("id", "kind", "label", _features(F.col("before"), F.col("found")).alias("x"))
+        data = examples(spark, copies, named).select("before", "kind", "label", _features(F.col("before"), F.col("found")).alias("x"))
         data = data.withColumn("features", array_to_vector("x")).coalesce(1).cache()
-        held = F.pmod(F.xxhash64("id"), F.lit(3)) == 0
-        model = GBTClassifier(maxIter=12, maxDepth=3, seed=7).fit(data.filter(~held))
+        held = F.pmod(F.xxhash64("before"), F.lit(3)) == 0
+        model = GBTClassifier(maxIter=16, maxDepth=4, seed=7).fit(data.filter(~held))
         trees = [(weight, _branches(tree.toDebugString.split("\n")[1:]))
                  for weight, tree in zip(model.treeWeights, model.trees)]
         scored = data.filter(held).select("kind", "label", F.round(_margin(trees, F.col("x")), 6).alias("score"))
@@ -176,8 +180,9 @@ def personal_data(docs: DataFrame, text: str = "text", carry: list[str] | None =
 
     Spans have ``kind, start, end`` in characters, the end exclusive.  ``checked`` holds all that
     passes a format check, by kind in the order of ``CHECKED``, then by place; different kinds may overlap.
-    ``judged`` holds what the trees accept and does not touch a checked span; values that only the word before
-    them names come last and touch no other span.  NULL texts have none.
+    ``judged`` touches no checked span.  It holds bank account numbers with right check digits, then what the trees
+    accept; values that only the word before them names come last and touch no other span.  NULL texts have none.
+    Repeated rows stay, and columns of ``docs`` may have any names.
     """
     by_format, by_name = fitted_trees(docs.sparkSession), fitted_trees(docs.sparkSession, named=True)
     row = F.struct(*[F.col(f"`{c}`") for c in carry]) if carry else F.struct("*")
@@ -199,16 +204,20 @@ def personal_data(docs: DataFrame, text: str = "text", carry: list[str] | None =
 
         return F.transform(F.filter(all_spans(value, F.lit(pattern)), accepted), lambda s: span(kind, s))
 
+    ibans = F.transform(F.filter(all_spans(value, F.lit(IBAN)), lambda s: _valid_iban(s["found"])), lambda s: span("iban", s))
     hinted = value.rlike("[0-9]") | F.contains(value, F.lit("@"))  # without either there is nothing to find
-    introduced = value.rlike(f"(?i){CONTEXT[0]}|{CONTEXT[2]}")
+    introduced = value.rlike(f"(?iu){CONTEXT[0]}|{CONTEXT[2]}")
     texts = docs.select(row.alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text")).select(
         "row", "text", F.when(hinted | introduced, in_blocks(value)).alias("blocks"))
     found = texts.select("row", "text", F.when(hinted, F.concat(*[checked(*c) for c in CHECKED])).otherwise(
         nothing).alias("checked"), F.when(hinted, F.concat(*[judged(*c, by_format) for c in PROPOSED])).otherwise(
-        nothing).alias("proposed"), F.when(introduced, F.concat(*[judged(*c, by_name) for c in NAMED])).otherwise(
+        nothing).alias("proposed"), F.when(value.rlike(IBAN), ibans).otherwise(nothing).alias("ibans"), F.when(introduced, F.concat(*[judged(*c, by_name) for c in NAMED])).otherwise(
         nothing).alias("named"))
     clear = lambda spans, others: apart(F.col(spans), F.col(others), SPAN)
-    kept = found.select("row", "checked", clear("named", "checked").alias("named"), clear("proposed", "checked").alias("judged"))
+    safe = found.select("row", "checked", "named", "proposed", clear("ibans", "checked").alias("ibans")).withColumn(
+        "sure", F.concat("checked", "ibans"))
+    kept = safe.select("row", "checked", clear("named", "sure").alias("named"), F.concat(
+        "ibans", clear("proposed", "sure")).alias("judged"))
     return kept.select("row", "checked", F.concat("judged", clear("named", "judged")).alias("judged"))
 
 
