@@ -127,7 +127,8 @@ def close_pairs(prints: DataFrame, distance: int = MAX_DISTANCE, crowd: int = CR
     for _ in range(BLOCKS - MAX_DISTANCE):
         bit = rest.bitwiseAND(-rest)
         lowest, rest = lowest.bitwiseOR(bit), rest.bitwiseXOR(bit)
-    near = a.join(b, (F.col("a.grid") == F.col("b.grid")) & (F.col("a.cell") == F.col("b.cell"))
+    # Spark sizes exploded rows by the file they come from, and would send millions of them to all machines
+    near = a.join(b.hint("merge"), (F.col("a.grid") == F.col("b.grid")) & (F.col("a.cell") == F.col("b.cell"))
                   & (F.col("a.fingerprint") < F.col("b.fingerprint"))
                   & (_manhattan(F.col("a.ones"), F.col("b.ones")) <= distance)
                   & (F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))) <= distance)
@@ -140,7 +141,7 @@ def close_pairs(prints: DataFrame, distance: int = MAX_DISTANCE, crowd: int = CR
     at_far = dense.select("fingerprint", F.explode(_neighbours(F.col("fingerprint"), far)).alias("at"))
     at_short = dense.select("fingerprint", F.explode(_neighbours(F.col("fingerprint"), short)).alias("at"))
     first = at_short.groupBy("at").agg(F.min("fingerprint").alias("first"))
-    meeting = at_far.join(first, "at").filter("fingerprint <> first").select(
+    meeting = at_far.join(first.hint("merge"), "at").filter("fingerprint <> first").select(
         F.least("fingerprint", "first").alias("a"), F.greatest("fingerprint", "first").alias("b")).distinct()
     return near.unionByName(meeting)
 

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 import xxhash
 import zstandard
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skyforge.llm import archives, contamination, graph, packing, sharding, simhash, tokens
@@ -130,6 +131,14 @@ def test_crowded_cells_connect_the_same_fingerprints(spark, distance):
     assert groups(2000) == groups(3) == {g for g in want if len(g) > 1}
 
 
+def test_cells_of_all_fingerprints_are_never_sent_to_every_machine(spark, scratch):
+    spark.range(100).select(F.xxhash64("id").alias("fingerprint")).write.parquet(f"{scratch}/prints")
+    pairs = simhash.close_pairs(spark.read.parquet(f"{scratch}/prints"))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"SortMergeJoin.*\bInner\b", plan)) == 2
+    assert not re.search(r"BroadcastHashJoin.*\bInner\b", plan)
+
+
 def test_one_document_per_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(50))
     rows = [(5, text), (2, text), (2, text), (None, text), (9, "other words entirely here"), (None, "lonely text"),
