@@ -1,19 +1,30 @@
 """Nearest neighbours on the sphere.
 
 Positions become points of the unit sphere inside a cube, which is halved along each axis again and
-again.  A search starts with the whole sky and goes down one level at a time.  At each level
-it keeps only the cells that may still hold the nearest object: those whose closest corner or face is
-no farther than an object already known.  So a few cells per position remain, in crowded
-fields, at the poles and across ra 0/360 alike, and no two tables are compared pair by pair.
+again.  Most positions have an object close by: they are compared with the objects of the few cells
+around them, at a level where cells usually hold a handful.
+
+The others, in empty or very crowded parts of the sky, start with the whole sky and go down one level
+at a time.  At each level they keep only the cells that may still hold the nearest object: those whose
+closest corner or face is no farther than an object already known.  So a few cells per position
+remain, at the poles and across ra 0/360 alike, and no two tables are compared pair by pair.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import product
+from math import log
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyforge.operators.ordering import materialize
 
+#: Objects that an occupied cell should hold on average when positions are compared with the cells around them.
+USUAL = 8
+#: Objects in one cell from which the positions near it go down level by level instead.
+CROWD = 2000
 #: Halvings from one level of cells to the next.
 HALVINGS = 3
 #: Once no cell that is left holds more objects than this, all of them are compared.
@@ -58,7 +69,49 @@ def _cells(points: DataFrame, level: int) -> DataFrame:
     return held.select("*", *[F.shiftright(f"i{a}", HALVINGS).alias(f"p{a}") for a in AXES])
 
 
-def nearest(places: DataFrame, known: DataFrame, known_id: str) -> DataFrame:
+def _usual_level(objects: DataFrame) -> int:
+    """The level at which occupied cells hold about ``USUAL`` objects; each halving quarters them on a surface."""
+    level = 6
+    cells = objects.groupBy(*[F.floor((F.col(a) + 1) * 2.0 ** (level - 1)) for a in AXES]).count()
+    held = cells.agg(F.avg("count")).first()[0] or 1
+    return min(max(level + round(log(held / USUAL, 4)), 3), 20)
+
+
+def _best(ra: Column, dec: Column, known_id: Column) -> Column:
+    """Aggregate: the smallest angle from (q_ra, q_dec), equal ones by the smallest id."""
+    angle = separation_arcsec(F.col("q_ra"), F.col("q_dec"), ra, dec)
+    return F.min(F.struct(F.round(angle, 9).alias("rounded"), known_id.alias("id"), angle.alias("angle"))).alias("best")
+
+
+def _close_by(queries: DataFrame, objects: DataFrame, level: int, crowd: int) -> DataFrame:
+    """q_ra, q_dec and ``best`` of the queries that have an object within half a cell of ``level``.
+
+    A query that close to a cell of more than ``crowd`` objects is left out.
+    """
+    size = 2.0 ** (1 - level)
+    reach = size / 2
+    cell = lambda places: sum(F.shiftleft((place + 1).cast("bigint"), 21 * n) for n, place in enumerate(places))
+    first = {a: F.floor((F.col(f"q_{a}") + 1 - reach) / size) for a in AXES}  # reach ends in this cell or the next
+
+    def around(steps: tuple) -> Column:
+        places = [first[a] + step for a, step in zip(AXES, steps)]
+        gaps = [F.greatest(place * size - 1 - F.col(f"q_{a}"), F.col(f"q_{a}") - ((place + 1) * size - 1), F.lit(0.0))
+                for a, place in zip(AXES, places)]
+        return F.when(sum(gap * gap for gap in gaps) <= (reach + SLACK) ** 2, cell(places))
+
+    asked = queries.select("*", F.explode(F.array_compact(F.array(*map(around, product((0, 1), repeat=3))))).alias("cell"))
+    placed = objects.select("*", cell([F.floor((F.col(a) + 1) / size) for a in AXES]).alias("cell"))
+    placed = placed.withColumn("nth", F.row_number().over(Window.partitionBy("cell").orderBy("id"))).filter(
+        F.col("nth") <= crowd + 1)
+    away = F.sqrt(sum((F.col(f"q_{a}") - F.col(a)) ** 2 for a in AXES))
+    crowded = F.col("nth") > crowd
+    pairs = asked.join(placed.hint("merge"), "cell").withColumn("away", away).filter((F.col("away") <= reach) | crowded)
+    found = pairs.groupBy("q_ra", "q_dec").agg(
+        _best(F.col("ra"), F.col("dec"), F.col("id")), F.min("away").alias("away"), F.max(crowded).alias("crowded"))
+    return found.filter(~F.col("crowded") & (F.col("away") <= reach - 2 * SLACK)).select("q_ra", "q_dec", "best")
+
+
+def nearest(places: DataFrame, known: DataFrame, known_id: str, crowd: int = CROWD) -> DataFrame:
     """For each position of ``places`` (ra, dec), the nearest of ``known`` (ra, dec, ``known_id``).
 
     Rows: ra, dec, ``match_<known_id>``, separation_arcsec, one per distinct valid position; equal angles go to the
@@ -69,7 +122,25 @@ def nearest(places: DataFrame, known: DataFrame, known_id: str) -> DataFrame:
     queries = _on_sphere(places.filter(valid_position()).select("ra", "dec").distinct())
     asked = [F.col(c).alias(f"q_{c}") for c in ("ra", "dec", *AXES)]
     q = [f"q_{c}" for c in ("ra", "dec", *AXES)]
-    left = queries.select(*asked, *[F.lit(0).cast("bigint").alias(f"i{a}") for a in AXES])
+    rest, level, ranked = queries.select(*asked), _usual_level(objects), []
+    for coarser in (0, 2):
+        near = _close_by(rest, objects, max(level - coarser, 1), crowd)
+        tried = materialize(rest.join(near, ["q_ra", "q_dec"], "left"))
+        ranked.append(tried.filter("best is not null").select("q_ra", "q_dec", "best"))
+        rest = tried.filter("best is null").select(*q)
+        if rest.isEmpty():
+            break
+    else:
+        ranked.append(_searched_from_above(rest, objects))
+    return reduce(DataFrame.unionByName, ranked).select(
+        F.col("q_ra").alias("ra"), F.col("q_dec").alias("dec"), F.col("best.id").alias(f"match_{known_id}"),
+        F.col("best.angle").alias("separation_arcsec"))
+
+
+def _searched_from_above(queries: DataFrame, objects: DataFrame) -> DataFrame:
+    """q_ra, q_dec and ``best`` of all queries, however far their nearest object is or how crowded its surroundings."""
+    q = queries.columns
+    left = queries.select(*q, *[F.lit(0).cast("bigint").alias(f"i{a}") for a in AXES])
     settled = None
     for level in range(HALVINGS, DEEPEST + 1, HALVINGS):
         cells = _cells(objects, level)
@@ -95,8 +166,4 @@ def nearest(places: DataFrame, known: DataFrame, known_id: str) -> DataFrame:
             settled = settled.unionByName(left.drop("held", "object").join(_placed(objects, level), [f"i{a}" for a in AXES]).withColumn(
                 "held", F.lit(1).cast("bigint")))
             break
-    angle = separation_arcsec(F.col("q_ra"), F.col("q_dec"), F.col("object.ra"), F.col("object.dec"))
-    ranked = settled.groupBy("q_ra", "q_dec").agg(F.min(F.struct(
-        F.round(angle, 9).alias("rounded"), F.col("object.id").alias("id"), angle.alias("angle"))).alias("best"))
-    return ranked.select(F.col("q_ra").alias("ra"), F.col("q_dec").alias("dec"), F.col("best.id").alias(f"match_{known_id}"),
-                         F.col("best.angle").alias("separation_arcsec"))
+    return settled.groupBy("q_ra", "q_dec").agg(_best(F.col("object.ra"), F.col("object.dec"), F.col("object.id")))

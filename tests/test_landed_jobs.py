@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyforge import catalog
-from skyforge.operators import ingest, metrics
+from skyforge.operators import ingest, metrics, sky
 from skyforge.plans import ingest as ingest_jobs
 from skyforge.plans import landed
 from skyforge.sources import tables, versions
@@ -123,6 +123,20 @@ def test_nearest_objects_equal_those_of_a_full_search(spark, scratch):
         assert result[i]["match_obj_id"] == min(id for angle, id in angles if angle <= least + 1e-9)
 
 
+@pytest.mark.parametrize("crowd", [3, 2000])
+def test_positions_among_known_objects_are_not_searched_for_from_above(spark, monkeypatch, crowd):
+    dice = random.Random(9)
+    known = [(i, dice.uniform(0, 360), math.degrees(math.asin(dice.uniform(-1, 1)))) for i in range(3000)]
+    places = [(dice.uniform(0, 360), math.degrees(math.asin(dice.uniform(-1, 1)))) for _ in range(100)]
+    from_above, asked = sky._searched_from_above, []
+    monkeypatch.setattr(sky, "_searched_from_above", lambda queries, objects: asked.append(1) or from_above(queries, objects))
+    found = sky.nearest(spark.createDataFrame(places, "ra double, dec double"),
+                        spark.createDataFrame(known, "id long, ra double, dec double"), "id", crowd)
+    assert {(r["ra"], r["dec"]): r["match_id"] for r in found.collect()} == {
+        at: min((plain_angle(at, row[1:]), row[0]) for row in known)[1] for at in places}
+    assert len(asked) == (crowd == 3)  # crowded surroundings take the other way, to the same objects
+
+
 def test_no_known_position_means_no_match(spark, scratch):
     write_stored(spark, scratch, [(1, math.nan, 1.0, 1, "s", 1)])
     write_lines(spark, scratch, {"f": [LINE.format(5, 1, 1, 1, "x")]})
