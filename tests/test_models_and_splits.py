@@ -123,3 +123,16 @@ def test_split_by_key_keeps_objects_together(spark):
     assert train.select("obj_id").intersect(test.select("obj_id")).count() == 0
     a, b = features.split(df, (0.8, 0.2), 33)
     assert a.count() + b.count() == 3000
+
+
+def test_training_rows_of_a_single_file_are_dealt_to_several_tasks(spark, medium, scratch):
+    raw = tables.read_table(spark, medium, "sky_objects")
+    copies = raw.crossJoin(spark.range(12).select(F.col("id").alias("copy")))
+    copies.withColumn("obj_id", F.col("obj_id") + F.col("copy") * 10_000_000).drop("copy").coalesce(1).write.parquet(
+        f"{scratch}/in/sky_objects.parquet")
+    split = training.prepared_split(spark, f"{scratch}/in", scratch)
+    sizes = [r["count"] for r in split.groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) == min(spark.sparkContext.defaultParallelism, sum(sizes) // 20_000) > 1
+    assert max(sizes) - min(sizes) <= len(sizes)
+    prepared = tables.read_features(spark, f"{scratch}/features").select("obj_id", "features", "label")
+    assert split.drop("is_test").exceptAll(prepared).isEmpty() and sum(sizes) == prepared.count()
